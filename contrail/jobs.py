@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import quality
-from contrail.plans import enrichment, reports
+from contrail.plans import analytics, enrichment, reports
 from contrail.session import read_table
 
 FLIGHT_PREVIEW_ORDER = [
@@ -138,3 +138,121 @@ def airline_flight_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def airline_flight_time_named(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flying-time report with carrier names."""
     return reports.airline_flight_time_named(_serving(spark, data_dir), _airlines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def airline_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volume, cancellations, diversions, on-time rate and arrival delay per carrier."""
+    return analytics.airline_monthly_performance(_flights(spark, data_dir))
+
+
+def airline_monthly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers ranked within each month by on-time arrival rate."""
+    return analytics.airline_monthly_rank(_flights(spark, data_dir))
+
+
+def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, cancellations, delays and reported distances per directed route."""
+    return analytics.route_performance(_flights(spark, data_dir))
+
+
+def delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's delay minutes split over the five causes."""
+    return analytics.delay_cause_breakdown(_flights(spark, data_dir))
+
+
+def cancellation_reason_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's cancellations by reason code."""
+    return analytics.cancellation_reason_pivot(_flights(spark, data_dir))
+
+
+def daily_airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and arrivals per airport and day."""
+    return analytics.daily_airport_traffic(_flights(spark, data_dir))
+
+
+def hourly_departure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each origin's departures spread over the hours of the day."""
+    return analytics.hourly_departure_profile(_flights(spark, data_dir))
+
+
+def airline_rolling_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and trailing seven-day arrival delay per carrier."""
+    return analytics.airline_rolling_delay(_flights(spark, data_dir))
+
+
+def airport_carrier_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier shares of departures and concentration per origin airport."""
+    return analytics.airport_carrier_share(_flights(spark, data_dir))
+
+
+def distance_band_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellations and arrival delays per distance band."""
+    return analytics.distance_band_performance(_flights(spark, data_dir))
+
+
+def departure_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's departure delays in fifteen-minute buckets."""
+    return analytics.departure_delay_histogram(_flights(spark, data_dir))
+
+
+def weekday_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, cancellations and delays per weekday, with stored weekdays that disagree with the date."""
+    return analytics.weekday_performance(_flights(spark, data_dir))
+
+
+def aircraft_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs, miles and departure-hour span per aircraft and day."""
+    return analytics.aircraft_daily_utilization(_flights(spark, data_dir))
+
+
+def aircraft_rotation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route-chain breaks and longest late-aircraft run per aircraft and day."""
+    return analytics.aircraft_rotation_checks(_flights(spark, data_dir))
+
+
+def great_circle_distance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported route distances against great-circle distances."""
+    return analytics.great_circle_distance_audit(_flights(spark, data_dir), _airports(spark, data_dir))
+
+
+def route_distance_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes reported with more than one distance."""
+    return analytics.route_distance_conflicts(_flights(spark, data_dir))
+
+
+def route_symmetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights in both directions of every airport pair."""
+    return analytics.route_symmetry(_flights(spark, data_dir))
+
+
+def flight_count_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight counts per carrier and origin with carrier subtotals and a grand total."""
+    return analytics.flight_count_rollup(_flights(spark, data_dir))
+
+
+def top_routes_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty busiest directed routes."""
+    return analytics.top_routes_by_volume(_flights(spark, data_dir))
+
+
+def monthly_traffic_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's monthly flights in 2024 against 2025."""
+    return analytics.monthly_traffic_yoy(_flights(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-delivered flight records per flight month."""
+    return analytics.late_arrival_report(_flights(spark, data_dir))
+
+
+def airline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listed carrier with volume, delay, cancellations and flying hours."""
+    return analytics.airline_scorecard(_flights(spark, data_dir), _airlines(spark, data_dir))
+
+
+def airport_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listed airport with traffic, cancellations, delay and busiest carrier."""
+    return analytics.airport_scorecard(_flights(spark, data_dir), _airports(spark, data_dir))
