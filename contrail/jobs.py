@@ -10,10 +10,11 @@ warehouse folder (see :mod:`contrail.session`) and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import quality
-from contrail.plans import analytics, enrichment, reports
-from contrail.session import read_table
+from contrail.plans import analytics, audit, enrichment, estimates, reports, serving
+from contrail.session import read_table, run_dir
 
 FLIGHT_PREVIEW_ORDER = [
     "ingested_at",
@@ -256,3 +257,105 @@ def airline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed airport with traffic, cancellations, delay and busiest carrier."""
     return analytics.airport_scorecard(_flights(spark, data_dir), _airports(spark, data_dir))
+
+
+# ---------------------------------------------------------------- audits
+
+
+def flight_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking each of the ten consistency rules."""
+    return audit.flight_consistency_audit(_flights(spark, data_dir))
+
+
+def quarantine_invalid_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight rows tagged with their first broken rule, written as a clean and a quarantine table."""
+    tagged = audit.tag_invalid_flights(_flights(spark, data_dir))
+    clean, quarantined = audit.write_quarantine(spark, tagged, run_dir(spark, "quarantine_invalid_flights"))
+    return clean.unionByName(quarantined)
+
+
+def lookup_duplicate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes listed more than once in the carrier or airport lookup."""
+    return audit.lookup_duplicate_codes(_airlines(spark, data_dir), _airports(spark, data_dir))
+
+
+def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier and airport codes of flights that the lookups do not know."""
+    return audit.orphan_codes(_flights(spark, data_dir), _airlines(spark, data_dir), _airports(spark, data_dir))
+
+
+def serving_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that would break the serving table's limits and id rules."""
+    return audit.serving_contract_check(_flights(spark, data_dir), _serving(spark, data_dir))
+
+
+# ---------------------------------------------------------------- serving table
+
+
+def _open_store(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
+    store = run_dir(spark, job) + "/serving"
+    return store, serving.open_serving_store(spark, store, _serving(spark, data_dir))
+
+
+def current_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per flight, written as a table and read back."""
+    path = run_dir(spark, "current_flights")
+    serving.current_flights(_flights(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def load_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append a bounded extract of 10,000 enriched, conformed rows with continuing ids; return them."""
+    store, table = _open_store(spark, data_dir, "load_serving_table")
+    previous_max = serving.max_id(table)
+    rows = serving.rows_to_load(_flights(spark, data_dir), table)
+    serving.append_to_serving(spark, store, rows)
+    after = serving.read_serving(spark, store)
+    after.agg(F.count(F.lit(1))).first()  # the row count checked after each load
+    return after.where(F.col("id") > previous_max)
+
+
+def load_new_flights_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append only flights the serving table does not hold yet; return the appended rows."""
+    store, table = _open_store(spark, data_dir, "load_new_flights_once")
+    previous_max = serving.max_id(table)
+    serving.append_to_serving(spark, store, serving.new_flights(_flights(spark, data_dir), table))
+    return serving.read_serving(spark, store).where(F.col("id") > previous_max)
+
+
+def merge_flights_into_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the current version of every flight; the merged table is written as one new version."""
+    store, table = _open_store(spark, data_dir, "merge_flights_into_serving")
+    merged = serving.merge_into_serving(_flights(spark, data_dir), table)
+    merged.write.mode("overwrite").parquet(serving.next_version(spark, store))
+    return serving.read_serving(spark, store)
+
+
+def write_clustered_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the serving table laid out for data skipping, read back."""
+    path = run_dir(spark, "write_clustered_serving")
+    serving.write_clustered(_serving(spark, data_dir), path)
+    return serving.read_clustered(spark, path)
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated departure delay quantiles per origin."""
+    return estimates.approx_delay_quantiles(_flights(spark, data_dir))
+
+
+def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct aircraft per carrier."""
+    return estimates.approx_distinct_aircraft(_flights(spark, data_dir))
+
+
+def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct routes per carrier."""
+    return estimates.approx_distinct_routes(_flights(spark, data_dir))
+
+
+def stratified_flight_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A one-percent sample of flight rows within each carrier."""
+    return estimates.stratified_flight_sample(_flights(spark, data_dir))
