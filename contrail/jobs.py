@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from contrail.operators import quality
 from contrail.plans import analytics, audit, enrichment, estimates, reports, serving
 from contrail.session import read_table, run_dir
+from contrail.sources import staging
 
 FLIGHT_PREVIEW_ORDER = [
     "ingested_at",
@@ -359,3 +360,27 @@ def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_flight_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-percent sample of flight rows within each carrier."""
     return estimates.stratified_flight_sample(_flights(spark, data_dir))
+
+
+# ---------------------------------------------------------------- landed files
+
+
+def ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every landed flight file as typed rows; rejects go to the batch's quarantine table."""
+    stage = run_dir(spark, "flight_stage")
+    staging.ingest_batch(spark, read_table(spark, data_dir, "flight_files"), stage)
+    rows = staging.staged_rows(spark, stage)
+    rows.agg(F.count(F.lit(1))).first()  # the staged row count reported after each run
+    return rows
+
+
+def flight_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of landed files whose field count differs from their header's, from the quarantine table."""
+    stage = run_dir(spark, "flight_stage")
+    staging.ingest_batch(spark, read_table(spark, data_dir, "flight_files"), stage)
+    return staging.staged_rejects(spark, stage)
+
+
+def file_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encoding and header differences of every landed file."""
+    return staging.schema_drift_report(read_table(spark, data_dir, "flight_files"))

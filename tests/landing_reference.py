@@ -1,0 +1,148 @@
+"""A plain-Python reading of landed flight files, used only to check the Spark ingest in tests."""
+
+from __future__ import annotations
+
+import datetime
+import hashlib
+import re
+
+FACTS = [
+    ("date", "date"), ("day_of_week", "int"), ("airline", "str"), ("flight_number", "int"), ("tail_number", "str"),
+    ("origin_airport", "str"), ("destination_airport", "str"), ("departure_delay", "float"), ("distance", "float"),
+    ("arrival_delay", "float"), ("diverted", "int"), ("cancelled", "int"), ("cancellation_reason", "str"),
+    ("air_system_delay", "float"), ("security_delay", "float"), ("airline_delay", "float"),
+    ("late_aircraft_delay", "float"), ("weather_delay", "float"), ("departure_hour", "int"), ("arrival_hour", "int"),
+]
+NUM = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
+
+
+def encoding_of(content: bytes) -> str:
+    if content[:2] == b"\xff\xfe":
+        return "UTF-16LE BOM"
+    if b"\x00" in content[:65536].split(b"\n", 1)[0]:
+        return "UTF-16LE"
+    if content[:3] == b"\xef\xbb\xbf":
+        return "UTF-8 BOM"
+    return "UTF-8"
+
+
+def decode(content: bytes) -> str:
+    text = content.decode("utf-16-le") if encoding_of(content).startswith("UTF-16") else content.decode("utf-8")
+    return text[1:] if text.startswith("﻿") else text
+
+
+def records(text: str) -> list[tuple[int, str]]:
+    """(first line number, record text) under CSV quoting; blank records dropped, header included."""
+    lines = text.split("\n")
+    out, buf, start, inside = [], [], 0, False
+    for i, line in enumerate(lines, start=1):
+        if not buf:
+            start = i
+        buf.append(line)
+        if line.count('"') % 2 == 1:
+            inside = not inside
+        if not inside:
+            rec = "\n".join(buf)
+            if rec.endswith("\r"):
+                rec = rec[:-1]
+            out.append((start, rec))
+            buf = []
+    if buf:
+        rec = "\n".join(buf)
+        out.append((start, rec[:-1] if rec.endswith("\r") else rec))
+    return [(n, r) for n, r in out if r.strip(" ") != "" or n == 1]
+
+
+def fields(rec: str) -> list[str]:
+    out, cur, i, n = [], "", 0, len(rec)
+    at_start = True
+    while i <= n:
+        if i == n:
+            out.append(cur)
+            break
+        ch = rec[i]
+        if at_start and ch == '"':
+            j = i + 1
+            while j < n:
+                if rec[j] == '"':
+                    if j + 1 < n and rec[j + 1] == '"':
+                        j += 2
+                        continue
+                    break
+                j += 1
+            if j < n:
+                cur = rec[i : j + 1]
+                i = j + 1
+                while i < n and rec[i] != ",":
+                    i += 1
+                at_start = False
+                continue
+        if ch == ",":
+            out.append(cur)
+            cur, at_start = "", True
+        else:
+            cur += ch
+            at_start = False
+        i += 1
+    return out
+
+
+def clean(v: str | None):
+    if v is None:
+        return None
+    t = v.strip(" ")
+    if len(t) >= 2 and t.startswith('"') and t.endswith('"'):
+        t = t[1:-1].replace('""', '"')
+    t = t.strip(" ")
+    return t or None
+
+
+def typed(v, kind):
+    if v is None:
+        return None
+    if kind == "date":
+        if not re.match(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", v):
+            return None
+        try:
+            return datetime.date.fromisoformat(v)
+        except ValueError:
+            return None
+    if kind in ("int", "float"):
+        if not NUM.match(v):
+            return None
+        d = float(v)
+        if kind == "float":
+            return d
+        if d != int(d) or not (-(2**31) <= d < 2**31):
+            return None
+        return int(d)
+    return v
+
+
+def read_files(rows):
+    """rows: iterable of (path, modified_at, content). Returns (typed rows, rejects, drift)."""
+    rows = sorted(rows, key=lambda r: (r[1], r[0]))
+    seen, typed_rows, rejects, drift = set(), [], [], []
+    for path, _, content in rows:
+        recs = records(decode(content))
+        header = [clean(f) or "" for f in fields(recs[0][1])] if recs else []
+        keys = [h.lower() for h in header]
+        data = [r for r in recs if r[0] > 1]
+        facts = [c for c, _ in FACTS]
+        pos = [keys.index(c) + 1 for c in facts if c in keys]
+        drift.append((path, encoding_of(content), len(header), [c for c in facts if c not in keys],
+                      [h for h in header if h.lower() not in facts], pos == sorted(pos), len(data)))
+        digest = hashlib.sha256(content).hexdigest()
+        if digest in seen:
+            continue
+        seen.add(digest)
+        for n, rec in data:
+            fs = fields(rec)
+            if len(fs) != len(header):
+                rejects.append((path, n, rec, len(fs), len(header)))
+                continue
+            row = [path, n]
+            for c, kind in FACTS:
+                row.append(typed(clean(fs[keys.index(c)]) if c in keys else None, kind))
+            typed_rows.append(tuple(row))
+    return typed_rows, rejects, drift
