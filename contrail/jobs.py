@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import quality
-from contrail.plans import analytics, audit, enrichment, estimates, reports, serving
+from contrail.plans import analytics, audit, enrichment, estimates, network, reports, serving
 from contrail.session import read_table, run_dir
 from contrail.sources import staging
 
@@ -384,3 +384,26 @@ def flight_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoding and header differences of every landed file."""
     return staging.schema_drift_report(read_table(spark, data_dir, "flight_files"))
+
+
+# ---------------------------------------------------------------- route network
+
+
+def airport_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected parts of the route network, direction ignored."""
+    return network.airport_components(_flights(spark, data_dir))
+
+
+def hub_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least flown legs from the busiest hub to every airport."""
+    return network.hub_hop_distance(_flights(spark, data_dir))
+
+
+def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport importance in the traffic-weighted route network."""
+    return network.airport_pagerank(_flights(spark, data_dir))
+
+
+def two_leg_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports reachable nonstop and with one connection, per origin."""
+    return network.two_leg_reach(_flights(spark, data_dir))
