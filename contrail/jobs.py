@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from contrail.operators import quality
 from contrail.plans import analytics, audit, enrichment, estimates, network, reports, serving
 from contrail.session import read_table, run_dir
+from contrail.schemas import FLIGHT_SCHEMA
 from contrail.sources import staging
+from contrail.streaming import flight_stream
 
 FLIGHT_PREVIEW_ORDER = [
     "ingested_at",
@@ -407,3 +409,47 @@ def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def two_leg_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports reachable nonstop and with one connection, per origin."""
     return network.two_leg_reach(_flights(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flight_stream.flight_stream(spark, data_dir, glob="flights.parquet")
+
+
+def stream_airline_delay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-carrier delay totals kept from the stream of flight records."""
+    base = run_dir(spark, "stream_airline_delay_totals")
+    flight_stream.publish_airline_delay_totals(_stream(spark, data_dir), f"{base}/checkpoint", f"{base}/totals")
+    return spark.read.parquet(f"{base}/totals")
+
+
+def stream_dedupe_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct flight records appended to a sink table from the stream."""
+    base = run_dir(spark, "stream_dedupe_flights")
+    flight_stream.write_distinct_records(_stream(spark, data_dir), f"{base}/checkpoint", f"{base}/distinct")
+    return spark.read.schema(FLIGHT_SCHEMA).parquet(f"{base}/distinct")
+
+
+def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts of arriving flight records."""
+    base = run_dir(spark, "stream_arrival_windows")
+    flight_stream.write_arrival_windows(_stream(spark, data_dir), f"{base}/checkpoint", f"{base}/windows")
+    return spark.read.parquet(f"{base}/windows")
+
+
+def stream_daily_delay_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily delays per origin airport, each day closed after the watermark passes it."""
+    base = run_dir(spark, "stream_daily_delay_watermark")
+    flight_stream.write_daily_airport_delays(_stream(spark, data_dir), f"{base}/checkpoint", f"{base}/daily")
+    return spark.read.parquet(f"{base}/daily")
+
+
+def stream_serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table kept current by upserting each batch of the stream."""
+    base = run_dir(spark, "stream_serving_upsert")
+    store = f"{base}/serving"
+    serving.open_serving_store(spark, store, _serving(spark, data_dir))
+    flight_stream.upsert_serving_from_stream(_stream(spark, data_dir), f"{base}/checkpoint", store)
+    return serving.read_serving(spark, store)

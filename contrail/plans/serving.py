@@ -1,7 +1,7 @@
 """The serving table: bounded loads, idempotent loads of new flights, merges and a clustered copy.
 
 The serving table lives in a store folder of committed versions
-(``v000001``, ``v000002`` ...).  An append adds files to the current version;
+(``v000000000000``, ``v000000000001`` ...).  An append adds files to the current version;
 a merge writes the whole merged table as the next version in one job, so
 readers see either the old or the new table.  A version counts only once
 Spark's ``_SUCCESS`` marker is present.
@@ -32,11 +32,15 @@ def current_version(spark: SparkSession, store: str) -> str | None:
     return f"{store}/{versions[-1]}" if versions else None
 
 
+def version_path(store: str, number: int) -> str:
+    """Path of version ``number`` of the store."""
+    return f"{store}/v{number:012d}"
+
+
 def next_version(spark: SparkSession, store: str) -> str:
     """Path for the version after the newest one present, committed or not."""
     versions = [v for v in list_dirs(spark, store) if v.startswith("v") and v[1:].isdigit()]
-    n = int(versions[-1][1:]) + 1 if versions else 1
-    return f"{store}/v{n:06d}"
+    return version_path(store, int(versions[-1][1:]) + 1 if versions else 0)
 
 
 def read_serving(spark: SparkSession, store: str) -> DataFrame:
