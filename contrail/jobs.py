@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import quality
-from contrail.plans import analytics, audit, enrichment, estimates, network, reports, serving
+from contrail.plans import analytics, audit, enrichment, estimates, models, network, reports, serving
 from contrail.session import read_table, run_dir
 from contrail.schemas import FLIGHT_SCHEMA
 from contrail.sources import staging
@@ -453,3 +453,26 @@ def stream_serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     serving.open_serving_store(spark, store, _serving(spark, data_dir))
     flight_stream.upsert_serving_from_stream(_stream(spark, data_dir), f"{base}/checkpoint", store)
     return serving.read_serving(spark, store)
+
+
+# ---------------------------------------------------------------- models
+
+
+def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation probability of each flight in the last quarter of 2025, learned from earlier flights."""
+    return models.cancellation_risk(_flights(spark, data_dir))
+
+
+def arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted arrival delay of each measured flight in the last quarter of 2025."""
+    return models.arrival_delay_prediction(_flights(spark, data_dir))
+
+
+def airport_delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports clustered by delay, cancellation and volume profile."""
+    return models.airport_delay_clusters(_flights(spark, data_dir))
+
+
+def daily_departures_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily departures per airport for the four weeks after the history."""
+    return models.daily_departures_forecast(_flights(spark, data_dir))
