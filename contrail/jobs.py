@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import quality
-from contrail.plans import analytics, audit, enrichment, estimates, models, network, reports, serving
+from contrail.plans import analysis_run, analytics, audit, enrichment, estimates, models, network, reports, serving
 from contrail.session import read_table, run_dir
 from contrail.schemas import FLIGHT_SCHEMA
 from contrail.sources import staging
@@ -476,3 +476,20 @@ def airport_delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_departures_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily departures per airport for the four weeks after the history."""
     return models.daily_departures_forecast(_flights(spark, data_dir))
+
+
+# ---------------------------------------------------------------- whole run
+
+
+def flight_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job in one call; returns one row per step with its row count."""
+    results = analysis_run.run_flight_analysis(
+        spark,
+        read_table(spark, data_dir, "flight_files"),
+        _flights(spark, data_dir),
+        _airlines(spark, data_dir),
+        _airports(spark, data_dir),
+        _serving(spark, data_dir),
+        run_dir(spark, "flight_analysis_run"),
+    )
+    return results["summary"]
