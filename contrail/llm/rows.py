@@ -98,3 +98,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, fold: int, f
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     joined = texts.join(chosen, "doc_id")
     return joined.repartition(1).sortWithinPartitions("doc_id").select("text", "label")
+
+
+#: Tables of ids up to this many rows (some tens of MB) are sent to every executor; larger ones are joined by a shuffle.
+SENT_ROWS = 1_000_000
+
+
+def sent_if_small(ids: DataFrame) -> DataFrame:
+    """A narrow, already computed table, marked for a broadcast join only if counting it shows that it is small."""
+    return F.broadcast(ids) if ids.count() <= SENT_ROWS else ids
