@@ -415,7 +415,8 @@ def two_leg_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flight_stream.flight_stream(spark, data_dir, glob="flights.parquet")
+    # The table's own path: it may be one file or a folder of part files.
+    return flight_stream.flight_stream(spark, f"{data_dir.rstrip('/')}/flights.parquet")
 
 
 def stream_airline_delay_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from the start.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def _stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """node, component (smallest node id reachable ignoring direction) and component_size.
 
     Minimum-label propagation: every node repeatedly takes the smallest label
@@ -37,7 +39,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     )
     und = _stable(und)
     labels = _stable(nodes.select(F.col("node"), F.col("node").alias("label")).distinct())
-    for _ in range(max_iterations):
+    while True:
         offered = und.join(labels, und["a"] == labels["node"]).groupBy(F.col("b").alias("node")).agg(
             F.min("label").alias("offer")
         )
@@ -54,7 +56,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
 
 
-def hop_distances(nodes: DataFrame, edges: DataFrame, source: str, max_iterations: int = 10_000) -> DataFrame:
+def hop_distances(nodes: DataFrame, edges: DataFrame, source: str) -> DataFrame:
     """node and hops: least number of directed edges from ``source``; NULL when unreachable.
 
     Breadth-first search: each round joins the newest frontier with the edges
@@ -64,7 +66,7 @@ def hop_distances(nodes: DataFrame, edges: DataFrame, source: str, max_iteration
     reached = _stable(nodes.where(F.col("node") == F.lit(source)).select("node", F.lit(0).alias("hops")).distinct())
     frontier = reached
     level = 0
-    for _ in range(max_iterations):
+    while True:
         level += 1
         nxt = (
             frontier.join(links, frontier["node"] == links["src"])
@@ -86,7 +88,6 @@ def pagerank(
     weighted_edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    max_iterations: int = 1000,
     check_every: int = 10,
 ) -> DataFrame:
     """node and rank: weighted PageRank with dangling mass spread evenly, ranks summing to 1.
@@ -96,7 +97,8 @@ def pagerank(
     minus the total passed along edges, taken from the same aggregate, so a
     round needs no separate job.  Every ``check_every`` rounds the ranks are
     checkpointed and the largest change of the last round is measured; the
-    loop stops when it falls below ``tolerance``.
+    loop stops when it falls below ``tolerance``, which damping below one
+    guarantees.
     """
     node_ids = _stable(nodes.select("node").distinct())
     n = node_ids.count()
@@ -108,7 +110,7 @@ def pagerank(
     )
     ranks = _stable(node_ids.select("node", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("__prev")))
     everyone = Window.partitionBy()
-    for i in range(1, max_iterations + 1):
+    for i in count(1):
         # One read of the previous ranks per round: each node sends its rank along its out-edges and,
         # to itself, its previous rank, so the plan grows linearly with the rounds.
         sent = ranks.join(norm, ranks["node"] == norm["src"], "left").select(

@@ -407,7 +407,9 @@ def monthly_traffic_yoy(flights: DataFrame, base_year: int = 2024, year: int = 2
     """Per carrier and calendar month: flights in ``base_year`` and ``year`` and the relative change."""
     y = F.year("date")
     return (
-        flights.where(F.col("date").isNotNull() & y.isin(base_year, year))
+        # The range on the stored column reaches the Parquet scan; the years between the two are dropped after it.
+        flights.where(F.col("date").between(f"{min(base_year, year)}-01-01", f"{max(base_year, year)}-12-31"))
+        .where(y.isin(base_year, year))
         .groupBy("airline", F.month("date").cast("int").alias("month"))
         .agg(
             count_where(y == base_year).alias(f"flights_{base_year}"),

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions import count_where
+from contrail.plans.serving import current_flights
 
 TRAIN_END = datetime.date(2025, 9, 30)
 SCORE_START = datetime.date(2025, 10, 1)
@@ -158,36 +159,38 @@ def airport_delay_clusters(flights: DataFrame, k: int = 5, seed: int = 7) -> Dat
     )
 
 
-def daily_departures_forecast(flights: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
+def daily_departures_forecast(flights: DataFrame, horizon_days: int = 28) -> DataFrame:
     """Departures per origin for each of the next ``horizon_days`` days after the last flight date.
 
-    A seasonal mean: the forecast for a day is the airport's mean departures on
-    the same weekday over the last ``history_weeks`` weeks, days without
-    flights counting as zero.
+    A seasonal mean over the whole history: the forecast for a day is the airport's
+    mean departures on the same weekday over all weeks since the first flight date,
+    days without flights counting as zero.  A departure is the current version of a
+    flight that was not cancelled; repeats and older versions do not count.
     """
-    last = flights.agg(F.max("date")).first()[0]
+    flown = current_flights(flights).where(
+        F.col("origin_airport").isNotNull() & F.col("date").isNotNull() & (F.coalesce("cancelled", F.lit(0)) == 0)
+    )
+    first, last = flights.agg(F.min("date"), F.max("date")).first()
     if last is None:
         return flights.sparkSession.createDataFrame(
             [], "origin_airport string, date date, weekday int, forecast_departures double, history_weeks int"
         )
-    first = last - datetime.timedelta(days=7 * history_weeks - 1)
-    recent = flights.where(
-        F.col("origin_airport").isNotNull() & (F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last))
+    weeks = (last - first).days // 7 + 1
+    by_weekday = flown.groupBy("origin_airport", F.dayofweek("date").alias("__dow")).agg(
+        (F.count(F.lit(1)) / F.lit(float(weeks))).alias("forecast_departures")
     )
-    by_weekday = recent.groupBy("origin_airport", F.dayofweek("date").alias("__dow")).agg(
-        (F.count(F.lit(1)) / F.lit(float(history_weeks))).alias("forecast_departures")
+    ahead = F.sequence(F.lit(last + datetime.timedelta(days=1)), F.lit(last + datetime.timedelta(days=horizon_days)))
+    days = (
+        flights.where(F.col("origin_airport").isNotNull())
+        .select("origin_airport")
+        .distinct()
+        .select("origin_airport", F.explode(ahead).alias("date"))
+        .withColumn("__dow", F.dayofweek("date"))
     )
-    airports = recent.select("origin_airport").distinct()
-    days = airports.select(
-        "origin_airport",
-        F.explode(F.sequence(F.lit(last + datetime.timedelta(days=1)), F.lit(last + datetime.timedelta(days=horizon_days)))).alias(
-            "date"
-        ),
-    ).withColumn("__dow", F.dayofweek("date"))
     return days.join(by_weekday, ["origin_airport", "__dow"], "left").select(
         "origin_airport",
         "date",
         (F.weekday("date") + 1).cast("int").alias("weekday"),
         F.coalesce(F.col("forecast_departures"), F.lit(0.0)).alias("forecast_departures"),
-        F.lit(history_weeks).alias("history_weeks"),
+        F.lit(weeks).alias("history_weeks"),
     )

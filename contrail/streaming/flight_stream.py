@@ -20,7 +20,6 @@ from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from contrail.sources.storage import is_committed
 
 # How far event time may run ahead of a record before the record counts as late.
-DEDUPE_WATERMARK = "1 day"
 ARRIVAL_WATERMARK = "2 hours"
 DAILY_WATERMARK = "3 days"
 
@@ -74,14 +73,14 @@ def publish_airline_delay_totals(stream: DataFrame, checkpoint: str, table: str)
 # ---------------------------------------------------------------- exact repeats
 
 
-def distinct_records(stream: DataFrame, watermark: str = DEDUPE_WATERMARK) -> DataFrame:
-    """The stream without exact repeats; seen rows are kept in state until the watermark passes them.
+def distinct_records(stream: DataFrame) -> DataFrame:
+    """The stream without exact repeats, each distinct row once, in whatever order the files arrive.
 
-    Exact repeats carry the same ``ingested_at``, which is part of the row, so
-    a row older than the watermark can never be repeated again and its state
-    is dropped: the state stays proportional to the rows of one watermark span.
+    Every row seen stays in the state, which is spread over the shuffle
+    partitions and grows with the distinct rows.  A watermark would bound it but
+    drop rows that arrive behind it for the first time.
     """
-    return stream.withWatermark("ingested_at", watermark).dropDuplicates(FLIGHT_COLUMNS)
+    return stream.dropDuplicates(FLIGHT_COLUMNS)
 
 
 def write_distinct_records(stream: DataFrame, checkpoint: str, table: str) -> None:

@@ -19,7 +19,7 @@ NUM = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
 def encoding_of(content: bytes) -> str:
     if content[:2] == b"\xff\xfe":
         return "UTF-16LE BOM"
-    if b"\x00" in content[:65536].split(b"\n", 1)[0]:
+    if b"\x00" in content.split(b"\n", 1)[0]:
         return "UTF-16LE"
     if content[:3] == b"\xef\xbb\xbf":
         return "UTF-8 BOM"
