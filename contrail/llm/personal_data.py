@@ -112,7 +112,7 @@ def segment_features(text: str, start: int, end: int) -> list[float] | None:
     groups = re.findall(r"[0-9]+", s)
     dots = re.fullmatch(r"[0-9]+(\.[0-9]+){3}", s) is not None
     n = len(digits)
-    glued = lambda i: 0 <= i < len(text) and (text[i].isalnum() or text[i] in "@_")
+    glued = start > 0 and (text[start - 1].isalnum() or text[start - 1] in "@_")
     return [
         1.0,
         float(at),
@@ -134,8 +134,8 @@ def segment_features(text: str, start: int, end: int) -> list[float] | None:
         float(len(set(map(len, groups))) == 1 and len(groups) > 2),
         float(s.count("(") != s.count(")")),
         float(s[-1] in "+().- "),
-        float(glued(start - 1)),
-        float(glued(end)),
+        float(glued),
+        float(re.match(r"[-.]?[\w@]", text[end : end + 2]) is not None),
         float(re.search(r"[0-9][-.\s]?$", text[max(0, start - 2) : start]) is not None),
         float(re.match(r"[-.\s]?[0-9]", text[end : end + 2]) is not None),
     ]
@@ -219,7 +219,7 @@ def training_examples(count: int, seed: int = 7) -> list[tuple[str, dict[tuple[i
     def entity() -> tuple[str, str | None]:
         pick = rng.randrange(14)
         if pick < 3:
-            host = rng.choice((".", " (dot) ", ".")).join((word(), rng.choice(("com", "org", "net"))))
+            host = rng.choice((".", " (dot) ", ".")).join((*(word() for _ in range(rng.randint(1, 2))), rng.choice(("com", "org", "net"))))
             return word() + rng.choice(("", "." + number(2))) + rng.choice(("@", "(at)", " (at) ", "[at]")) + host, "email"
         if pick < 5:
             return ".".join(str(rng.randint(0, 255)) for _ in range(4)), "ip"
