@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.word_hashes import hash_words, scrambled, window_hashes
+from contrail.llm.word_hashes import among, hash_words, scrambled, window_hashes
+from contrail.session import ensure_checkpoint_dir
 
 WIDTH = 5
 #: A template window says something only if at least this many of its words are no placeholders.
@@ -56,32 +57,41 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     after_number = np.concatenate([[False], number[:-1]])
     unit = np.zeros(len(plain), dtype=bool)
     candidates = np.flatnonzero(after_number)
-    unit[candidates] = np.isin(plain[candidates], UNIT_HASHES)
+    unit[candidates] = among(plain[candidates], UNIT_HASHES)
     words = plain.copy()
     words[name], words[unit], words[number] = NAME, UNIT, NUMBER
     return plain, words
 
 
-def windows(text: str | None, known: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, list[list[int]]]:
+class KeySet:
+    """A fixed set of 64-bit keys.  A table over their low bits turns most others away before the exact search."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.sort(keys)
+        self.mask = np.uint64((1 << max(16, (16 * len(keys)).bit_length())) - 1)
+        self.maybe = np.zeros(int(self.mask) + 1, dtype=bool)
+        self.maybe[self.keys & self.mask] = True
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """The positions in ``keys`` of those that the set holds."""
+        at = np.flatnonzero(self.maybe[keys & self.mask])
+        return at[among(keys[at], self.keys)]
+
+
+def windows(text: str | None, known: KeySet | None) -> tuple[np.ndarray, np.ndarray, list[list[int]]]:
     """(keys, word positions, placeholder values) of a text's plain and template windows, only those in ``known`` if given."""
     plain, words = template(text)
     count = max(0, len(plain) - WIDTH + 1)
     if not count:
         return np.empty(0, np.uint64), np.empty(0, np.int64), []
-    slot = words <= UNIT
-    sums = np.concatenate([[0], np.cumsum(slot)])
-    slots = sums[WIDTH:] - sums[:-WIDTH]
     as_template = scrambled(window_hashes(words, WIDTH) + np.uint64(1))
     keys = np.concatenate([window_hashes(plain, WIDTH), as_template])
-    places = np.tile(np.arange(count), 2)
-    useful = np.concatenate([np.ones(count, bool), (slots > 0) & (WIDTH - slots >= LITERAL_WORDS)])
-    if known is not None:
-        found = np.searchsorted(known, keys)
-        useful &= known[np.minimum(found, len(known) - 1)] == keys
-    chosen = np.flatnonzero(useful)
-    values = np.where(slot, plain, np.uint64(0)).view(np.int64)
-    filled = [values[places[i] : places[i] + WIDTH].tolist() if i >= count else [] for i in chosen]
-    return keys[chosen], places[chosen], filled
+    chosen = np.arange(2 * count) if known is None else known.places(keys)
+    slots = (words[chosen[:, None] % count + np.arange(WIDTH)] <= UNIT).sum(1)
+    chosen = chosen[(chosen < count) | ((slots > 0) & (WIDTH - slots >= LITERAL_WORDS))]
+    values = np.where(words <= UNIT, plain, np.uint64(0)).view(np.int64)
+    filled = [values[i - count : i - count + WIDTH].tolist() if i >= count else [] for i in chosen]
+    return keys[chosen], chosen % count, filled
 
 
 def window_table(texts: DataFrame, known=None) -> DataFrame:
@@ -89,7 +99,7 @@ def window_table(texts: DataFrame, known=None) -> DataFrame:
     schema = "id long, place long, key long, filled array<long>, windows long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = known.value if known is not None else None
+        wanted = KeySet(known.value) if known is not None else None
         for batch in batches:
             ids, places, keys, filled, counts = [], [], [], [], []
             for own_id, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
@@ -117,6 +127,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8, con
     empty tables and other columns are ignored.
     """
     spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     items = window_table(benchmark.where("item_id is not null").selectExpr("cast(item_id as long) as id", "text"))
     items = items.selectExpr("id as item_id", "place as item_place", "key", "filled as item_filled", "windows").dropDuplicates(
         ["item_id", "item_place", "key"]
@@ -124,10 +135,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8, con
     keys = items.select("key").distinct()
     known = None
     if keys.count() <= SENT_WINDOWS:
-        held = np.sort(np.array([r[0] for r in keys.collect()] or [0], dtype=np.int64).view(np.uint64))
+        held = np.array([r[0] for r in keys.collect()], dtype=np.int64).view(np.uint64)
         known = spark.sparkContext.broadcast(held)
     read = window_table(docs.where("doc_id is not null").selectExpr("doc_id as id", "text"), known)
-    met = read.select(F.col("id").alias("doc_id"), "place", "key", "filled").join(items, "key")
+    # Read twice below; the few windows that documents share with items are kept, so texts are read once.
+    met = read.select(F.col("id").alias("doc_id"), "place", "key", "filled").join(items, "key").checkpoint()
 
     covered = (
         met.groupBy("doc_id", "item_id", "item_place")

@@ -29,6 +29,19 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values occur in the ascending array ``ordered``."""
+    if not len(ordered):
+        return np.zeros(len(values), dtype=bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 def hash_words(data: bytes, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, byte positions) of the maximal runs of bytes that ``is_word`` (256 booleans) marks."""
     hashes, places, at = [], [], 0
