@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import quality
-from contrail.plans import analysis_run, analytics, audit, enrichment, estimates, models, network, reports, serving
+from contrail.plans import analysis_run, analytics, audit, clean_mart, enrichment, estimates, models, network, reports, serving
 from contrail.session import read_table, run_dir
 from contrail.schemas import FLIGHT_SCHEMA
 from contrail.sources import staging
@@ -114,6 +114,11 @@ def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.enrich_flights(_flights(spark, data_dir))
 
 
+def enriched_flights_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight's derived columns beside the values they come from."""
+    return enrichment.enriched_projection(enrichment.enrich_flights(_flights(spark, data_dir)))
+
+
 def long_haul_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that are long-haul and rows that are not."""
     return reports.long_haul_counts(_flights(spark, data_dir))
@@ -341,6 +346,49 @@ def write_clustered_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.read_clustered(spark, path)
 
 
+def serving_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that are missing, outdated, unexpected or repeated in the serving table."""
+    return serving.reconcile_serving(_flights(spark, data_dir), _serving(spark, data_dir))
+
+
+# ---------------------------------------------------------------- clean flights
+
+
+def _written(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _repaired(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    flights = _flights(spark, data_dir)
+    mapping = clean_mart.airport_code_mapping(flights, _airports(spark, data_dir))
+    return clean_mart.repair_airport_codes(flights, _written(spark, mapping, f"{folder}/airport_code_mapping"))
+
+
+def repair_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight row with five-digit airport numbers replaced by listed codes; the mapping is kept as a table."""
+    return _repaired(spark, data_dir, run_dir(spark, "repair_airport_codes"))
+
+
+def route_on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's monthly on-time arrival rate against the same month a year earlier."""
+    return clean_mart.route_on_time_trend(_repaired(spark, data_dir, run_dir(spark, "route_on_time_trend")))
+
+
+def flight_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every flight, written as a table and read back."""
+    history = clean_mart.flight_version_history(_flights(spark, data_dir))
+    return _written(spark, history, run_dir(spark, "flight_version_history"))
+
+
+def clean_flight_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean, named row per current flight, written as a table and read back."""
+    folder = run_dir(spark, "clean_flight_mart")
+    repaired = _repaired(spark, data_dir, folder)
+    mart = clean_mart.clean_flight_mart(repaired, _airlines(spark, data_dir), _airports(spark, data_dir))
+    return _written(spark, mart, f"{folder}/flights")
+
+
 # ---------------------------------------------------------------- estimates
 
 

@@ -137,6 +137,36 @@ def merge_into_serving(flights: DataFrame, serving: DataFrame) -> DataFrame:
     return updated.unionByName(assign_row_ids(added, max_id(serving)))
 
 
+def reconcile_serving(flights: DataFrame, serving: DataFrame) -> DataFrame:
+    """Flights that the serving table lacks, holds with other facts, should not hold, or holds more than once.
+
+    Returns the flight key, status (missing, stale, unexpected or current), serving_rows and differing_columns.
+    """
+    facts = [c for c in FACT_COLUMNS if c not in FLIGHT_KEY]
+    source = conform_to_serving(loadable_current_flights(flights)).select(*FLIGHT_KEY, F.struct(*facts).alias("source"))
+    held = serving.dropna(subset=FLIGHT_KEY).select(*FLIGHT_KEY, F.struct(*facts).alias("held"))
+    differs = [F.max(~F.col(f"source.{c}").eqNullSafe(F.col(f"held.{c}"))).alias(f"__{c}") for c in facts]
+    compared = (
+        source.join(held, FLIGHT_KEY, "full")
+        .groupBy(*FLIGHT_KEY)
+        .agg(F.count("source").alias("expected"), F.count("held").alias("serving_rows"), *differs)
+    )
+    differing = F.array_compact(F.array(*[F.when(F.col(f"__{c}"), F.lit(c)) for c in facts]))
+    in_both = (F.col("expected") > 0) & (F.col("serving_rows") > 0)
+    status = (
+        F.when(F.col("serving_rows") == 0, "missing")
+        .when(F.col("expected") == 0, "unexpected")
+        .when(F.size("differing_columns") > 0, "stale")
+        .otherwise("current")
+    )
+    return (
+        compared.withColumn("differing_columns", F.when(in_both, differing).otherwise(F.array().cast("array<string>")))
+        .withColumn("status", status)
+        .where((F.col("status") != "current") | (F.col("serving_rows") > 1))
+        .select(*FLIGHT_KEY, "status", "serving_rows", "differing_columns")
+    )
+
+
 def write_clustered(serving: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write the serving table so filters on its indexed columns skip data.
 
