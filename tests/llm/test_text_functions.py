@@ -125,3 +125,11 @@ def test_classifiers_learn_and_survive_odd_samples(module):
     for few in (sample[:0], sample[sample.label == 1]):
         model = module.fit(few.reset_index(drop=True))
         assert 0 <= (model.score("a", model.table()) if module is toxicity else model.score("a")) <= 1
+
+
+def test_key_set_finds_exactly_its_keys():
+    rng = np.random.default_rng(5)
+    keys = rng.integers(0, 5000, 400).astype(np.uint64)
+    for known in (keys[:0], keys[:1], keys[:200]):
+        expected = [i for i, key in enumerate(keys) if key in set(known)]
+        assert benchmark_leaks.KeySet(known).places(keys).tolist() == expected
