@@ -93,12 +93,12 @@ def pagerank(
     """node and rank: weighted PageRank with dangling mass spread evenly, ranks summing to 1.
 
     Power iteration.  Each round joins the ranks with the out-normalized edges
-    and sums per destination; the mass of nodes without out-links is one
-    minus the total passed along edges, taken from the same aggregate, so a
-    round needs no separate job.  Every ``check_every`` rounds the ranks are
-    checkpointed and the largest change of the last round is measured; the
-    loop stops when it falls below ``tolerance``, which damping below one
-    guarantees.
+    and sums per destination.  Mass that nodes without out-links would spread
+    evenly only scales all ranks alike, so the rounds leave it out and the ranks
+    are divided by their sum at the end; no round needs a total over all nodes.
+    Every ``check_every`` rounds the ranks are checkpointed and the largest
+    change of the last round is measured; the loop stops when it falls below
+    ``tolerance`` of the sum, which damping below one guarantees.
     """
     node_ids = _stable(nodes.select("node").distinct())
     n = node_ids.count()
@@ -109,7 +109,6 @@ def pagerank(
         weighted_edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("__out")).alias("share"))
     )
     ranks = _stable(node_ids.select("node", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("__prev")))
-    everyone = Window.partitionBy()
     for i in count(1):
         # One read of the previous ranks per round: each node sends its rank along its out-edges and,
         # to itself, its previous rank, so the plan grows linearly with the rounds.
@@ -125,21 +124,13 @@ def pagerank(
         summed = sent.where(F.col("to").isNotNull()).groupBy(F.col("to").alias("node")).agg(
             F.sum("inc").alias("__in"), F.max("prev").alias("__prev")
         )
-        passed = F.sum("__in").over(everyone)
-        ranks = summed.select(
-            "node",
-            (
-                F.lit((1.0 - damping) / n)
-                + F.lit(damping) * (F.col("__in") + (F.lit(1.0) - passed) / F.lit(float(n)))
-            ).alias("rank"),
-            "__prev",
-        )
+        ranks = summed.select("node", (F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("__in")).alias("rank"), "__prev")
         if i % check_every == 0:
             ranks = _stable(ranks)
-            delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("__prev")))).first()[0]
-            if delta is None or delta < tolerance:
-                break
-    return ranks.select("node", "rank")
+            change = F.max(F.abs(F.col("rank") - F.col("__prev"))).alias("change")
+            last = ranks.agg(change, F.sum("rank").alias("total")).first()
+            if last["change"] < tolerance * last["total"]:
+                return ranks.select("node", (F.col("rank") / F.lit(last["total"])).alias("rank"))
 
 
 def _bit(idx: str):

@@ -32,15 +32,16 @@ def current_version(spark: SparkSession, store: str) -> str | None:
     return f"{store}/{versions[-1]}" if versions else None
 
 
-def version_path(store: str, number: int) -> str:
-    """Path of version ``number`` of the store."""
-    return f"{store}/v{number:012d}"
+def next_version(spark: SparkSession, store: str, tag: str = "") -> str:
+    """Path for the version after the newest one present, committed or not; ``tag`` says which load wrote it."""
+    versions = [v for v in list_dirs(spark, store) if v.startswith("v") and v[1:13].isdigit()]
+    number = int(versions[-1][1:13]) + 1 if versions else 0
+    return f"{store}/v{number:012d}" + (f"-{tag}" if tag else "")
 
 
-def next_version(spark: SparkSession, store: str) -> str:
-    """Path for the version after the newest one present, committed or not."""
-    versions = [v for v in list_dirs(spark, store) if v.startswith("v") and v[1:].isdigit()]
-    return version_path(store, int(versions[-1][1:]) + 1 if versions else 0)
+def has_version(spark: SparkSession, store: str, tag: str) -> bool:
+    """Whether the load ``tag`` has committed a version."""
+    return any(v.endswith(f"-{tag}") and is_committed(spark, f"{store}/{v}") for v in list_dirs(spark, store))
 
 
 def read_serving(spark: SparkSession, store: str) -> DataFrame:
@@ -137,6 +138,18 @@ def merge_into_serving(flights: DataFrame, serving: DataFrame) -> DataFrame:
     return updated.unionByName(assign_row_ids(added, max_id(serving)))
 
 
+def upsert_received(received: DataFrame, changed: DataFrame, serving: DataFrame, start: DataFrame) -> DataFrame:
+    """The serving table after the flights named in ``changed`` (flight keys) took their latest received version.
+
+    A flight whose latest version breaks a length limit gets back its rows of
+    ``start``, the table before the first delivery, and loses an added row.
+    """
+    touched = received.join(changed.select(*FLIGHT_KEY).distinct(), FLIGHT_KEY, "left_semi").select(*FLIGHT_COLUMNS)
+    refused = touched.where(~within_serving_limits()).select(*FLIGHT_KEY)
+    kept = serving.join(refused, FLIGHT_KEY, "left_anti").unionByName(start.join(refused, FLIGHT_KEY, "left_semi"))
+    return merge_into_serving(touched, kept.select(*SERVING_COLUMNS))
+
+
 def reconcile_serving(flights: DataFrame, serving: DataFrame) -> DataFrame:
     """Flights that the serving table lacks, holds with other facts, should not hold, or holds more than once.
 

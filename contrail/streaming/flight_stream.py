@@ -11,13 +11,16 @@ Spark's file sink, which commits each batch exactly once, or by
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions import count_where, delay_midpoint, utc_date
 from contrail.plans import serving
-from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_SCHEMA
-from contrail.sources.storage import is_committed
+from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_SCHEMA, SERVING_SCHEMA
+from contrail.sources.storage import is_committed, list_dirs
 
 # How far event time may run ahead of a record before the record counts as late.
 ARRIVAL_WATERMARK = "2 hours"
@@ -170,20 +173,43 @@ def write_daily_airport_delays(stream: DataFrame, checkpoint: str, table: str) -
 
 
 def upsert_serving_from_stream(stream: DataFrame, checkpoint: str, store: str) -> None:
-    """Merge every batch into the serving store as version ``batch id + 1`` (the initial table is version 0).
+    """Merge every batch into the serving store as its next version.
 
-    A batch whose version is already committed is skipped, so a restart that
-    replays the last batch does not apply it twice; existing ids never change
-    and added flights get ids above the previous maximum.
+    The latest version of each flight received so far is kept beside the
+    checkpoint, so the result does not depend on how the stream is cut into batches.
+    A version's name holds the stream and the batch that wrote it: a batch replayed after
+    a stop is applied once, and versions that other loads write do not hide a batch.
+    Existing ids never change, and added flights get ids above the largest one.
     """
     spark = stream.sparkSession
+    received = f"{checkpoint.rstrip('/')}-received"
+    name = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+
+    def written(kind: str, before: int) -> str | None:
+        """The newest finished table of ``kind`` from a batch before ``before``."""
+        found = [d for d in list_dirs(spark, received) if d.startswith(kind) and is_committed(spark, f"{received}/{d}")]
+        found = [d for d in found if int(d.split("-")[1]) < before]
+        return f"{received}/{found[-1]}" if found else None
+
+    def write(table: DataFrame, kind: str, batch_id: int) -> str:
+        path = f"{received}/{kind}-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        table.write.parquet(path)
+        return path
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        target = serving.version_path(store, batch_id + 1)
-        if is_committed(spark, target):
+        tag = f"{name}-{batch_id}"
+        if serving.has_version(spark, store, tag):
             return
         current = serving.read_serving(spark, store)
-        merged = serving.merge_into_serving(batch, current)
-        merged.write.mode("overwrite").parquet(target)
+        start = written("start", batch_id + 1) or write(current, "start", batch_id)
+        earlier = written("flights", batch_id)
+        known = batch.select(*FLIGHT_COLUMNS)
+        if earlier:
+            known = known.unionByName(spark.read.schema(FLIGHT_SCHEMA).parquet(earlier))
+        latest = spark.read.schema(FLIGHT_SCHEMA).parquet(
+            write(serving.current_flights(known).select(*FLIGHT_COLUMNS), "flights", batch_id)
+        )
+        merged = serving.upsert_received(latest, batch, current, spark.read.schema(SERVING_SCHEMA).parquet(start))
+        merged.write.parquet(serving.next_version(spark, store, tag))
 
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))

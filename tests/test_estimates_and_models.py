@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from contrail import jobs
+from contrail.plans import network
 from contrail.session import read_table
 
 
@@ -97,3 +98,11 @@ def test_pagerank_matches_power_iteration(spark, sf001):
         r = nr
     got = {row.airport: row.rank for row in jobs.airport_pagerank(spark, sf001).collect()}
     assert max(abs(got[c] - r[idx[c]]) / r[idx[c]] for c in nodes) < 1e-3
+
+
+def test_network_jobs_read_flights_once(spark, sf001):
+    """After the route table is taken, no plan of the network jobs goes back to the flights."""
+    flights = read_table(spark, sf001, "flights")
+    for job in (network.airport_components, network.hub_hop_distance, network.airport_pagerank, network.two_leg_reach):
+        assert not job(flights).inputFiles()
+    assert not network.route_table(flights).inputFiles()

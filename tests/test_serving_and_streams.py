@@ -112,6 +112,41 @@ def test_stream_upsert_matches_the_batch_merge(spark, sf001, scratch_dir):
     assert ok, why
 
 
+def _loaded(spark, flights, serving_rows):
+    """The flights as rows that an earlier load put in the serving table."""
+    return serving.merge_into_serving(spark.createDataFrame(flights), serving_rows).join(serving_rows, "id", "left_anti")
+
+
+def test_stream_upsert_in_batches_between_other_loads(spark, sf001, scratch_dir):
+    """Values made up for the test: an over-long tail number supersedes a version that an earlier batch applied."""
+    import os
+
+    src, cp, store = (f"{scratch_dir}/{n}" for n in ("landing", "cp", "serving"))
+    os.makedirs(src)
+    flights = read_table(spark, sf001, "flights").where("length(tail_number) <= 20").limit(400)
+    good = serving.loadable_current_flights(flights).select(*FLIGHT_COLUMNS).toArrow()
+    initial = read_table(spark, sf001, "loaded_flights").limit(300)
+    serving.open_serving_store(spark, store, initial.unionByName(_loaded(spark, good.slice(0, 20), initial)))
+    first = spark.createDataFrame(good)
+    hours = F.col("ingested_at") + F.expr("interval 9 hours")
+    longer = spark.createDataFrame(good.slice(0, 50)).withColumns({"tail_number": F.repeat(F.lit("N"), 30), "ingested_at": hours})
+    fresh = spark.createDataFrame(good.slice(60, 50)).withColumns({"departure_delay": F.lit(7.0), "ingested_at": hours})
+    batches = [first, longer, fresh]
+    start = serving.read_serving(spark, store)
+    for i, batch in enumerate(batches):
+        pq.write_table(batch.toArrow(), f"{src}/part-{i}.parquet")
+        flight_stream.upsert_serving_from_stream(flight_stream.flight_stream(spark, src), cp, store)
+        # Another load writes a version of its own between the batches.
+        serving.read_serving(spark, store).write.parquet(serving.next_version(spark, store))
+    got = serving.read_serving(spark, store)
+    everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    expected = serving.merge_into_serving(everything, start)
+    ok, why = same_rows(got.drop("id").toPandas(), expected.drop("id").toPandas())
+    assert ok, why
+    assert got.select("id").distinct().count() == got.count()
+    assert start.select("id").join(got, "id", "left_anti").count() == 0
+
+
 def test_flight_time_sql_equals_dataframe_report(spark, sf001):
     table = read_table(spark, sf001, "loaded_flights")
     ok, why = same_rows(reports.airline_flight_time_sql(spark, table).toPandas(), reports.airline_flight_time(table).toPandas())
