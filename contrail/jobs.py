@@ -531,8 +531,8 @@ def daily_departures_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job in one call; returns one row per step with its row count."""
-    results = analysis_run.run_flight_analysis(
+    """The whole job in one call; returns each step's row count and the contents of its report."""
+    return analysis_run.run_flight_analysis(
         spark,
         read_table(spark, data_dir, "flight_files"),
         _flights(spark, data_dir),
@@ -541,4 +541,3 @@ def flight_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
         _serving(spark, data_dir),
         run_dir(spark, "flight_analysis_run"),
     )
-    return results["summary"]
