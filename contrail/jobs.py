@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import quality
 from contrail.plans import analysis_run, analytics, audit, clean_mart, enrichment, estimates, models, network, reports, serving
-from contrail.session import read_table, run_dir
+from contrail.session import read_table, resumable_dir, run_dir
 from contrail.schemas import FLIGHT_SCHEMA
 from contrail.sources import staging
 from contrail.streaming import flight_stream
@@ -301,7 +301,7 @@ def serving_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _open_store(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
-    store = run_dir(spark, job) + "/serving"
+    store = resumable_dir(spark, job) + "/serving"
     return store, serving.open_serving_store(spark, store, _serving(spark, data_dir))
 
 
@@ -417,7 +417,7 @@ def stratified_flight_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every landed flight file as typed rows; rejects go to the batch's quarantine table."""
-    stage = run_dir(spark, "flight_stage")
+    stage = resumable_dir(spark, "flight_stage")
     staging.ingest_batch(spark, read_table(spark, data_dir, "flight_files"), stage)
     rows = staging.staged_rows(spark, stage)
     rows.agg(F.count(F.lit(1))).first()  # the staged row count reported after each run
@@ -426,7 +426,7 @@ def ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of landed files whose field count differs from their header's, from the quarantine table."""
-    stage = run_dir(spark, "flight_stage")
+    stage = resumable_dir(spark, "flight_stage")
     staging.ingest_batch(spark, read_table(spark, data_dir, "flight_files"), stage)
     return staging.staged_rejects(spark, stage)
 
@@ -463,41 +463,41 @@ def two_leg_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The table's own path: it may be one file or a folder of part files.
-    return flight_stream.flight_stream(spark, f"{data_dir.rstrip('/')}/flights.parquet")
+    # The table may be one file or a folder of part files.  Spark streams from a single file only if a pattern names it.
+    return flight_stream.flight_stream(spark, f"{data_dir.rstrip('/')}/flights.parque[t]")
 
 
 def stream_airline_delay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-carrier delay totals kept from the stream of flight records."""
-    base = run_dir(spark, "stream_airline_delay_totals")
+    base = resumable_dir(spark, "stream_airline_delay_totals")
     flight_stream.publish_airline_delay_totals(_stream(spark, data_dir), f"{base}/checkpoint", f"{base}/totals")
     return spark.read.parquet(f"{base}/totals")
 
 
 def stream_dedupe_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct flight records appended to a sink table from the stream."""
-    base = run_dir(spark, "stream_dedupe_flights")
+    base = resumable_dir(spark, "stream_dedupe_flights")
     flight_stream.write_distinct_records(_stream(spark, data_dir), f"{base}/checkpoint", f"{base}/distinct")
     return spark.read.schema(FLIGHT_SCHEMA).parquet(f"{base}/distinct")
 
 
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of arriving flight records."""
-    base = run_dir(spark, "stream_arrival_windows")
+    base = resumable_dir(spark, "stream_arrival_windows")
     flight_stream.write_arrival_windows(_stream(spark, data_dir), f"{base}/checkpoint", f"{base}/windows")
     return spark.read.parquet(f"{base}/windows")
 
 
 def stream_daily_delay_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily delays per origin airport, each day closed after the watermark passes it."""
-    base = run_dir(spark, "stream_daily_delay_watermark")
+    base = resumable_dir(spark, "stream_daily_delay_watermark")
     flight_stream.write_daily_airport_delays(_stream(spark, data_dir), f"{base}/checkpoint", f"{base}/daily")
     return spark.read.parquet(f"{base}/daily")
 
 
 def stream_serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table kept current by upserting each batch of the stream."""
-    base = run_dir(spark, "stream_serving_upsert")
+    base = resumable_dir(spark, "stream_serving_upsert")
     store = f"{base}/serving"
     serving.open_serving_store(spark, store, _serving(spark, data_dir))
     flight_stream.upsert_serving_from_stream(_stream(spark, data_dir), f"{base}/checkpoint", store)

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "contrail.warehouse.dir"
+#: Names a run, so that starting a job again under the same name goes on where it stopped.
+RUN_NAME_CONF = "contrail.run.name"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,6 +50,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{warehouse_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def resumable_dir(spark: SparkSession, job: str) -> str:
+    """The folder of ``job`` for the run that the session names; a fresh one if it names none."""
+    name = spark.conf.get(RUN_NAME_CONF, None)
+    return f"{warehouse_dir(spark)}/{job}/named-{name}" if name else run_dir(spark, job)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``SparkContext.checkpoint`` has a folder; reuse the session's setting."""
     sc = spark.sparkContext
