@@ -107,6 +107,25 @@ def test_compact_windows_cover_every_long_subsequence_once():
             assert sum(a <= i and i <= c < j and j <= b for a, c, b in windows) == 1
 
 
+@pytest.mark.parametrize("words", [50, 60, 70])
+def test_passages_with_one_changed_word_are_similar(words):
+    passage = prose(1, words).split()
+    own = repeated_passages.shingles(" ".join([prose(2, 90), *passage, prose(3, 90)]))
+    for i in range(words):
+        changed = [*passage[:i], "changed", *passage[i + 1 :]]
+        other = repeated_passages.shingles(" ".join([prose(4, 70), *changed, prose(5, 110)]))
+        first, end, other_first, other_end, similarity = repeated_passages.compare(own, other, 46, 0.8)
+        assert similarity >= 0.8 and end - first >= min(words - 4, max(46, words - 5 - min(i, words - 1 - i)))
+        assert abs(first - 90) <= 5 and abs(other_first - 70) <= 5 and abs(end - 86 - words) <= 5
+
+
+def test_passages_with_missing_words_are_similar():
+    passage = prose(1, 55).split()
+    own = repeated_passages.shingles(" ".join([prose(2, 90), *passage, prose(3, 90)]))
+    other = repeated_passages.shingles(" ".join([prose(4, 70), *passage[:25], *passage[28:], prose(5, 110)]))
+    assert repeated_passages.compare(own, other, 46, 0.8) == (90, 141, 70, 118, 0.8)
+
+
 def test_templates_ignore_numbers_names_and_units():
     a = benchmark_leaks.template("the man Tom has 3 km and 1,200 sheep")[1]
     b = benchmark_leaks.template("the man Eve has 75 miles and 9 sheep")[1]
