@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.llm.rows import sent_if_small
+from contrail.session import ensure_checkpoint_dir
+
 #: A lexicon term occurs in at least this share of the documents (and two of them), and at most in that share.
 LEAST_SHARE, MOST_SHARE = 0.0002, 0.05
-#: The lexicon is one array with a slot per hash remainder, so it has a fixed size; of terms for one slot, one stays.
-SLOTS = 1 << 14
 #: Random lexicon parts as (first bit of a term's hash, mask, value): 8 parts of 1/8, 16 of 1/32, 16 of 1/128, 8 of 1/512.
 #: Large parts tell short texts apart, small ones survive edits of long texts.
 PARTS = [
@@ -32,46 +33,36 @@ def term_hashes(text: Column) -> Column:
     return F.transform(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda term: F.xxhash64(term))
 
 
-def lexicon(texts: DataFrame) -> Column:
-    """The lexicon as a constant array: slot i holds the hash of its term, or 0 if it has none.
-
-    ``texts`` has a column ``text``.  Document counts cover every document; only
-    the array, SLOTS numbers at any scale, is collected.
-    """
+def lexicon(texts: DataFrame) -> DataFrame:
+    """The hashes of all lexicon terms (column ``known``) of the texts in column ``text``."""
     documents = texts.count()
-    found = texts.select(F.explode(F.array_distinct(term_hashes(F.col("text")))).alias("term"))
-    held_by = found.groupBy("term").agg(F.count("*").alias("held_by"))
+    found = texts.select(F.explode(F.array_distinct(term_hashes(F.col("text")))).alias("known"))
+    held_by = found.groupBy("known").agg(F.count("*").alias("held_by"))
     telling = held_by.where(F.col("held_by").between(max(2, documents * LEAST_SHARE), max(2, documents * MOST_SHARE)))
-    slots = telling.groupBy(F.pmod("term", F.lit(SLOTS)).alias("slot")).agg(F.min("term").alias("term"))
-    terms = [0] * SLOTS
-    for slot, term in slots.collect():
-        terms[slot] = term
-    return F.from_json(F.lit(str(terms)), "array<bigint>")
+    return telling.select("known").checkpoint()
 
 
-def fingerprint(text: Column, terms: Column) -> Column:
-    """Array of hashes: all lexicon terms first, then each lexicon part; null where a part has no term of the text.
+def with_fingerprints(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Replace the column ``text`` by ``hashes``: one of all lexicon terms, then one per lexicon part, null if it is empty.
 
-    A text without any lexicon term is hashed as a whole, so different short texts differ.
+    The other columns must tell the rows apart.  A text without any lexicon term
+    is hashed as a whole, so different short texts differ.
     """
-    kept = F.filter(term_hashes(text), lambda h: F.get(terms, F.pmod(h, F.lit(SLOTS)).cast("int")) == h)
-    return F.transform(
-        F.array(F.array_sort(F.array_distinct(kept))),
-        lambda held: F.concat(
-            F.array(F.when(F.size(held) > 0, F.xxhash64(held)).otherwise(F.xxhash64(text, F.lit(0)))),
-            F.transform(part_table(), lambda p: part_hash(held, p)),
-        ),
-    )[0]
-
-
-def part_table() -> Column:
-    return F.array(*[F.struct(F.lit(a).alias("first"), F.lit(m).alias("mask"), F.lit(v).alias("value")) for a, m, v in PARTS])
-
-
-def part_hash(held: Column, part: Column) -> Column:
-    """Hash of the terms that lie in a lexicon part, null if there are none."""
-    inside = F.filter(held, lambda h: F.call_function("shiftright", h, part["first"]).bitwiseAND(part["mask"]) == part["value"])
-    return F.transform(F.array(inside), lambda terms: F.when(F.size(terms) > 0, F.xxhash64(terms)))[0]
+    keys = [c for c in texts.columns if c != "text"]
+    each = texts.select(
+        *keys, F.xxhash64("text", F.lit(0)).alias("whole"), F.explode_outer(F.array_distinct(term_hashes(F.col("text")))).alias("term")
+    )
+    places = {(first, mask): f"part_{first}" for first, mask, _ in PARTS}
+    # A set of terms is told by the exclusive or of their hashes, which needs no order and no list of them.
+    held = each.join(sent_if_small(terms), F.col("term") == F.col("known"), "left").select(
+        *keys, "whole", "known", *[F.shiftright("known", a).bitwiseAND(F.lit(m)).alias(name) for (a, m), name in places.items()]
+    )
+    sets = [F.bit_xor("known").alias("all")] + [
+        F.bit_xor(F.when(F.col(places[a, m]) == v, F.col("known"))).alias(f"set_{i}") for i, (a, m, v) in enumerate(PARTS)
+    ]
+    hashed = lambda name: F.when(F.col(name).isNotNull(), F.xxhash64(name))
+    hashes = F.array(F.coalesce(hashed("all"), F.col("whole")), *[hashed(f"set_{i}") for i in range(len(PARTS))])
+    return held.groupBy(*keys, "whole").agg(*sets).select(*keys, hashes.alias("hashes"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -111,32 +102,23 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     the order of their texts, an empty table gives no rows, and other columns are
     ignored.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    terms = lexicon(texts)
-    read = texts.withColumn("part", id_range(texts)).withColumn("hashes", fingerprint(F.col("text"), terms))
-
-    opening = texts.withColumn("part", id_range(texts)).groupBy("part").agg(F.min("doc_id").alias("doc_id"))
-    firsts = (
-        texts.join(opening, "doc_id")
-        .groupBy("part")
-        .agg(F.min("text").alias("text"))
-        .withColumn("hashes", fingerprint(F.col("text"), terms))
-    )
+    part = id_range(texts)
+    read = texts.withColumn("part", part)
+
+    opening = read.groupBy("part").agg(F.min("doc_id").alias("doc_id"))
+    firsts = texts.join(opening, "doc_id").groupBy("part").agg(F.min("text").alias("text"))
     in_order = Window.orderBy("part")
-    follow = firsts.select(
-        "part",
-        *[
-            F.coalesce(F.lead(c).over(in_order), F.first(c).over(in_order)).alias(f"after_{c}")
-            for c in ("text", "hashes")
-        ],
-    )
+    follow = firsts.select("part", F.coalesce(F.lead("text").over(in_order), F.first("text").over(in_order)).alias("after_text"))
+
     inside = Window.partitionBy("part").orderBy("doc_id", "text")
-    led = read.select("*", F.lead("text").over(inside).alias("next_text"), F.lead("hashes").over(inside).alias("next_hashes"))
+    led = read.select("*", F.row_number().over(inside).alias("place"), F.lead("text").over(inside).alias("next_text"))
     half = F.expr("n_chars div 2").cast("int")
-    return (
+    edited = (
         led.join(follow, "part", "left")
+        .withColumn("last", F.col("next_text").isNull())
         .withColumn("next_text", F.coalesce("next_text", "after_text"))
-        .withColumn("next_hashes", F.coalesce("next_hashes", "after_hashes"))
         .withColumn("n_chars", F.char_length("text").cast("long"))
         .withColumn(
             "edited",
@@ -145,11 +127,21 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                 F.substring(F.col("next_text"), F.lit(1), half),
             ),
         )
-        .withColumn("edited_hashes", fingerprint(F.col("edited"), terms))
+        .withColumn("edited_sha256", F.sha2("edited", 256))
+    )
+    # Each document's text and edited text follow each other; after the last one of a range comes its successor's text.
+    versions = F.when(F.col("last"), F.array("text", "edited", "next_text")).otherwise(F.array("text", "edited"))
+    listed = edited.select("part", "place", "doc_id", "n_chars", "edited_sha256", F.posexplode(versions).alias("version", "text"))
+    along = Window.partitionBy("part").orderBy("place", "version")
+    return (
+        with_fingerprints(listed, lexicon(texts))
+        .withColumn("edited_hashes", F.lead("hashes", 1).over(along))
+        .withColumn("next_hashes", F.lead("hashes", 2).over(along))
+        .where("version = 0")
         .select(
             "doc_id",
             "n_chars",
-            F.sha2("edited", 256).alias("edited_sha256"),
+            "edited_sha256",
             as_text(F.col("hashes")).alias("fingerprint"),
             as_text(F.col("edited_hashes")).alias("edited_fingerprint"),
             likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),

@@ -112,6 +112,13 @@ def test_fingerprints_tell_edited_from_next(spark, no_docs):
     assert term_match.fingerprint_documents(no_docs).count() == 0
 
 
+def test_every_telling_term_counts(spark):
+    docs = [(2 * i + k, f"shared{i} alone{i}x{k}") for i in range(1000) for k in range(2)]
+    rows = term_match.fingerprint_documents(spark.createDataFrame(docs, "doc_id long, text string")).orderBy("doc_id").collect()
+    prints = [r.fingerprint for r in rows]
+    assert prints[::2] == prints[1::2] and len(set(prints)) == 1000
+
+
 def test_toxicity_of_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001.replace('0.01', '0.1')}/{t}.parquet") for t in ("documents", "labels"))
     scored = toxicity.score_toxicity(docs, labels).where("held_out").join(labels.where("toxic is not null"), "doc_id")
