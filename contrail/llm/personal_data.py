@@ -275,13 +275,21 @@ def find_personal_data(text: str | None, weights: np.ndarray) -> tuple[list, lis
         return [], []
     base = base_spans(text)
     covered = Covered([s[1:] for s in base])
+    # Base spans are blotted out, so that numbers beside them are read on their own.
+    parts, at = [], 0
+    for start, end in zip(covered.starts, covered.ends, strict=True):
+        parts += [text[at:start], "|" * (end - start)]
+        at = end
+    text = "".join([*parts, text[at:]])
     added, done = [], 0
     seeds = [m.span() for m in MANY_DIGITS.finditer(text)]
     if "@" in text or "at)" in text or "at]" in text:
         seeds = sorted(seeds + [m.span() for m in AT_SIGN.finditer(text)])
     for first, last in seeds:
-        if first < done or covered.meets(first, last):
-            continue
+        if first < done:
+            if not (left := MANY_DIGITS.search(text, done, last)):
+                continue
+            first = left.start()
         low, high = max(done, first - REACH), min(len(text), last + REACH)
         low = next((i for i in range(low, first) if i == 0 or text[i - 1].isspace()), first)
         high = next((i for i in range(high, min(len(text), high + REACH)) if text[i].isspace()), high)

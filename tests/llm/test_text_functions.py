@@ -54,6 +54,19 @@ def test_random_field_adds_what_patterns_miss():
     assert personal_data.redact(text, added) == "call [PHONE] or write to [EMAIL] now, order 12 of 2024-05-13"
 
 
+@pytest.mark.parametrize(
+    ("text", "clean"),
+    [
+        ("host 10.20.30.40 555-123-4567 ok", "host [IP] [PHONE] ok"),
+        ("host 555-123-4567 10.20.30.40 ok", "host [PHONE] [IP] ok"),
+        ("10.20.30.40 (555) 123-4567 10.20.30.41 614-555-8001", "[IP] [PHONE] [IP] [PHONE]"),
+    ],
+)
+def test_numbers_beside_base_spans_are_found(text, clean):
+    base, added = personal_data.find_personal_data(text, personal_data.trained_field())
+    assert personal_data.redact(text, base + added) == clean
+
+
 def test_simhash_matches_its_definition():
     for text in ("", "One", "a B c d e", " ".join(map(str, range(50)))):
         words = text.lower().split()
