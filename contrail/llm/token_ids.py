@@ -27,17 +27,17 @@ def byte_letters() -> dict[int, str]:
 
 
 class BatchTokenizer:
-    """Token ids of whole texts from the vocabulary in ``path``; strings of special tokens count as ordinary text."""
+    """Token ids of whole texts from the vocabulary in ``path``; an added token in a text gives its own id."""
 
     def __init__(self, path: str):
         import tiktoken
 
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        special = {t["content"] for t in content["added_tokens"]}
+        self.added = {t["content"]: t["id"] for t in content["added_tokens"]}
         byte_of = {letter: byte for byte, letter in byte_letters().items()}
-        ranks = {bytes(byte_of[c] for c in word): i for word, i in content["model"]["vocab"].items() if word not in special}
-        self.coder = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        ranks = {bytes(byte_of[c] for c in word): i for word, i in content["model"]["vocab"].items() if word not in self.added}
+        self.coder = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.added)
         self.size_of = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for word, i in ranks.items():
             self.size_of[i] = len(word)
@@ -45,12 +45,19 @@ class BatchTokenizer:
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.coder.encode_ordinary(text), dtype=np.uint32)
 
+    def encode_whole(self, text: str) -> np.ndarray:
+        """Like ``encode``, but the text is first split at added tokens."""
+        return np.array(self.coder.encode(text, allowed_special="all"), dtype=np.uint32)
+
     def encode_texts(self, texts: pa.Array) -> list[np.ndarray]:
         """One id array per text; null counts as empty."""
         texts = pc.fill_null(texts, "")
         # Runs of blanks are cut differently from single ones, so texts that hold one are encoded whole.
-        runs = pc.match_substring(texts, "  ")
-        words = pc.split_pattern(pc.if_else(runs, "", texts), " ")
+        # So are texts with added tokens, which may lie within a word.
+        whole = pc.match_substring(texts, "  ")
+        for token in self.added:
+            whole = pc.or_(whole, pc.match_substring(texts, token))
+        words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         borders = words.offsets.to_numpy().astype(np.int64)
         borders -= borders[0]
         coded = words.flatten().dictionary_encode()
@@ -74,8 +81,8 @@ class BatchTokenizer:
         ends = np.cumsum(each)
         tokens = flat[np.repeat(starts[index] - (ends - each), each) + np.arange(ends[-1] if len(ends) else 0)]
         cuts = np.append(0, ends)[borders]
-        whole = runs.to_numpy(zero_copy_only=False)
-        return [self.encode(texts[i].as_py()) if whole[i] else tokens[cuts[i] : cuts[i + 1]] for i in range(len(texts))]
+        whole = whole.to_numpy(zero_copy_only=False)
+        return [self.encode_whole(texts[i].as_py()) if whole[i] else tokens[cuts[i] : cuts[i + 1]] for i in range(len(texts))]
 
 
 _tokenizers: dict[str, BatchTokenizer] = {}

@@ -90,8 +90,8 @@ def test_token_ids_equal_the_tokenizer():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     texts = [None, "", "  a", "a  b\n c\n\n  d", "it's 5,000 <|endoftext|> ñandú.\nUnd", "a\t b\x1c c", " " * 3000, "中文 字,", "é"]
+    texts += ["<|endoftext|>", "a<|endoftext|>b", "one <|endoftext|> two <|endoftext|>", "a  <|endoftext|><|endoftext|>  b", "<|endoftext |>"]
     got = BatchTokenizer(path).encode_texts(pa.array(texts))
     assert [g.tolist() for g in got] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
 
