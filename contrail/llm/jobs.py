@@ -10,6 +10,7 @@ from contrail.llm import (
     benchmark_leaks,
     packing,
     personal_data,
+    phrases,
     quality,
     repeated_passages,
     secret_scan,
@@ -78,3 +79,8 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_shared_by_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of fifty or more words that occur in several documents."""
     return repeated_passages.find_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def telling_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"), least=100, top=2000)
