@@ -16,14 +16,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.rows import CHUNK_CHARS
-from contrail.llm.word_hashes import hash_words, scrambled, window_hashes
+from contrail.llm.word_hashes import among, hash_words, scrambled, window_hashes
 from contrail.session import ensure_checkpoint_dir
 
 LOWER = bytes(i + 32 if 65 <= i <= 90 else i for i in range(256))
@@ -36,10 +38,12 @@ WORD = re.compile(rb"[^ \t" + BREAKS + rb"]+")
 LONGEST = 5
 #: A task adds up its counts once it holds this many.
 HELD_COUNTS = 2_000_000
-#: Stripes are cut by a hash of the following word, so that no prefix, however common, is added up in one task.
-#: The empty prefix is followed by every word and is cut finer.
-CUTS = {0: 1024}
-OTHER_CUTS = 16
+#: Long stripes are cut by a hash of the following word, so that no prefix, however common, is added up in one task.
+#: That goes for the empty prefix, which every word follows, and for those that start with a phrase as common as this
+#: share of all words.  There are at most 1,000 such phrases.
+FIRST_CUTS = 1024
+COMMON_CUTS = 64
+COMMON_SHARE = 1000
 #: The bitmap of frequent phrases takes up to this many bits, 32 MB.
 MOST_BITS = 1 << 28
 
@@ -69,6 +73,14 @@ def chunks(texts: Iterator[tuple[str, bytes]]) -> Iterator[tuple[str, bytes]]:
         yield lang, b"\n".join(parts).translate(LOWER)
 
 
+class Known(NamedTuple):
+    """What all tasks know about the phrases that were counted before."""
+
+    size: int
+    frequent: np.ndarray  # a bitmap of their keys
+    common: np.ndarray  # the keys of the most common ones, in order
+
+
 def phrase_keys(words: np.ndarray, size: int, lang: str) -> np.ndarray:
     """One number for each run of ``size`` words of a language."""
     seed = np.uint64(int.from_bytes(lang.encode("utf-8", "replace")[-8:].rjust(8), "little"))
@@ -112,10 +124,18 @@ def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array(values))
 
 
-def stripes(lang: str, rows: np.ndarray, counts: np.ndarray, words: list[str] | None) -> pa.RecordBatch:
+def cut_of(rows: np.ndarray, lang: str, known: Known | None) -> np.ndarray:
+    """The cut of the stripe that each phrase belongs to."""
+    spread = scrambled(rows[:, -1])
+    if known is None:
+        return (spread % np.uint64(FIRST_CUTS)).astype(np.int32)
+    starts = phrase_keys(rows[:, : known.size].ravel(), known.size, lang)[:: known.size]
+    return np.where(among(starts, known.common), spread % np.uint64(COMMON_CUTS), 0).astype(np.int32)
+
+
+def stripes(lang: str, rows: np.ndarray, counts: np.ndarray, cuts: np.ndarray, words: list[str] | None) -> pa.RecordBatch:
     """Group counted phrases, given as rows of word hashes, by prefix and cut."""
     width = rows.shape[1] - 1
-    cuts = (scrambled(rows[:, -1]) % np.uint64(CUTS.get(width, OTHER_CUTS))).astype(np.int32)
     order = np.lexsort((cuts, *rows[:, :-1].T))
     rows, counts, cuts = rows[order], counts[order], cuts[order]
     prefix = rows[:, :-1]
@@ -138,15 +158,15 @@ def stripes(lang: str, rows: np.ndarray, counts: np.ndarray, words: list[str] |
     return pa.RecordBatch.from_arrays(columns, names)
 
 
-def count_stripes(texts: DataFrame, sizes: tuple[int, ...], frequent=None) -> DataFrame:
-    """Stripes of all phrases of the given sizes whose parts the broadcast bitmap ``frequent`` allows.
+def count_stripes(texts: DataFrame, sizes: tuple[int, ...], sent: Broadcast | None = None) -> DataFrame:
+    """Stripes of all phrases of the given sizes whose parts are frequent by the broadcast :class:`Known`.
 
     Each task counts its own texts (columns lang and text, as bytes).  Single words come with their spelling.
     """
-    part = max(1, min(sizes) - 1)  # size of the phrases in the bitmap
     spelled = sizes == (1,)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = sent.value if sent else None
         counters: dict[tuple[str, int], Counter] = {}
         spelling: dict[str, dict[int, str]] = {}
 
@@ -156,7 +176,8 @@ def count_stripes(texts: DataFrame, sizes: tuple[int, ...], frequent=None) -> Da
                 known = spelling.pop(lang, {}) if spelled else None
                 for i in range(0, len(keys), 500_000):
                     some = rows[i : i + 500_000]
-                    yield stripes(lang, some, counts[i : i + 500_000], [known[w] for w in some[:, 0].tolist()] if spelled else None)
+                    spellings = [known[w] for w in some[:, 0].tolist()] if spelled else None
+                    yield stripes(lang, some, counts[i : i + 500_000], cut_of(some, lang, before), spellings)
             counters.clear()
 
         texts_in = (pair for b in batches for pair in zip(b["lang"].to_pylist(), b["text"].to_pylist(), strict=True))
@@ -165,14 +186,14 @@ def count_stripes(texts: DataFrame, sizes: tuple[int, ...], frequent=None) -> Da
             if not len(words):
                 continue
             breaks = np.cumsum(IS_BREAK[np.frombuffer(data, np.uint8)], dtype=np.int32)[places]
-            if frequent is not None:
-                allowed = is_set(frequent.value, phrase_keys(words, part, lang))
+            if before:
+                allowed = is_set(before.frequent, phrase_keys(words, before.size, lang))
             for size in sizes:
                 n = len(words) - size + 1
                 if n <= 0:
                     continue
                 keep = breaks[:n] == breaks[size - 1 :]
-                for i in range(size - part + 1 if frequent is not None else 0):
+                for i in range(size - before.size + 1 if before else 0):
                     keep &= allowed[i : i + n]
                 at = np.flatnonzero(keep)
                 rows = words[at[:, None] + np.arange(size)]
@@ -210,8 +231,11 @@ def phrase_counts(merged: DataFrame) -> DataFrame:
     return merged.select("lang", "prefix", F.inline("entries")).select("lang", F.concat("prefix", last).alias("phrase"), "count")
 
 
-def frequent_bitmap(phrases: DataFrame, size: int):
-    """A broadcast bitmap with the bits of the given phrases set, at about 32 bits for each up to the largest size."""
+def known_phrases(phrases: DataFrame, size: int, total: int) -> Broadcast:
+    """Tell all tasks which phrases of one size are frequent, in about 32 bits for each up to the largest bitmap.
+
+    ``total`` is the number of all words.
+    """
     bits = min(MOST_BITS, max(1 << 15, 1 << (32 * phrases.count()).bit_length()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +255,12 @@ def frequent_bitmap(phrases: DataFrame, size: int):
     for block, part in blocks.toLocalIterator():
         start = (block - 1) * 4096
         bitmap[start : start + 4096] = np.frombuffer(part, np.uint8)[: len(bitmap) - start]
-    return phrases.sparkSession.sparkContext.broadcast(bitmap)
+    common = [
+        phrase_keys(np.frombuffer(r.phrase, ">u8").astype(np.uint64), size, r.lang)[0]
+        for r in phrases.where(F.col("count") * COMMON_SHARE >= total).collect()
+    ]
+    known = Known(size, bitmap, np.sort(np.array(common, dtype=np.uint64)))
+    return phrases.sparkSession.sparkContext.broadcast(known)
 
 
 def scored(phrases: DataFrame, totals: DataFrame) -> DataFrame:
@@ -286,8 +315,9 @@ def mine_phrases(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     single = added_up(count_stripes(texts, (1,)), least)
     words = phrase_counts(single)
-    pairs = added_up(count_stripes(texts, (2,), frequent_bitmap(words, 1)), least)
-    longer = added_up(count_stripes(texts, tuple(range(3, LONGEST + 1)), frequent_bitmap(phrase_counts(pairs), 2)), least)
+    total = single.agg(F.sum("total")).first()[0] or 0
+    pairs = added_up(count_stripes(texts, (2,), known_phrases(words, 1, total)), least)
+    longer = added_up(count_stripes(texts, tuple(range(3, LONGEST + 1)), known_phrases(phrase_counts(pairs), 2, total)), least)
     phrases = words.unionByName(phrase_counts(pairs)).unionByName(phrase_counts(longer))
 
     totals = single.groupBy("lang").agg(F.sum("total").alias("n"))
