@@ -16,7 +16,7 @@ from contrail.operators import quality
 from contrail.plans import analysis_run, analytics, audit, clean_mart, enrichment, estimates, models, network, reports, serving
 from contrail.session import read_table, resumable_dir, run_dir
 from contrail.schemas import FLIGHT_SCHEMA
-from contrail.sources import staging
+from contrail.sources import landing, staging
 from contrail.streaming import flight_stream
 
 FLIGHT_PREVIEW_ORDER = [
@@ -416,12 +416,10 @@ def stratified_flight_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage every landed flight file as typed rows; rejects go to the batch's quarantine table."""
+    """Stage every landed flight file as typed rows; rejects are set apart and the row counts kept in the manifest."""
     stage = resumable_dir(spark, "flight_stage")
     staging.ingest_batch(spark, read_table(spark, data_dir, "flight_files"), stage)
-    rows = staging.staged_rows(spark, stage)
-    rows.agg(F.count(F.lit(1))).first()  # the staged row count reported after each run
-    return rows
+    return staging.staged_rows(spark, stage)
 
 
 def flight_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,7 +431,7 @@ def flight_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoding and header differences of every landed file."""
-    return staging.schema_drift_report(read_table(spark, data_dir, "flight_files"))
+    return landing.schema_drift(read_table(spark, data_dir, "flight_files"))
 
 
 # ---------------------------------------------------------------- route network

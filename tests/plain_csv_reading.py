@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime
 import hashlib
 import re
@@ -31,70 +32,21 @@ def decode(content: bytes) -> str:
     return text[1:] if text.startswith("﻿") else text
 
 
-def records(text: str) -> list[tuple[int, str]]:
-    """(first line number, record text) under CSV quoting; blank records dropped, header included."""
+def records(text: str) -> list[tuple[int, list[str], str]]:
+    """(first line number, fields, record text) as the csv module reads them; blank records dropped, header included."""
     lines = text.split("\n")
-    out, buf, start, inside = [], [], 0, False
-    for i, line in enumerate(lines, start=1):
-        if not buf:
-            start = i
-        buf.append(line)
-        if line.count('"') % 2 == 1:
-            inside = not inside
-        if not inside:
-            rec = "\n".join(buf)
-            if rec.endswith("\r"):
-                rec = rec[:-1]
-            out.append((start, rec))
-            buf = []
-    if buf:
-        rec = "\n".join(buf)
-        out.append((start, rec[:-1] if rec.endswith("\r") else rec))
-    return [(n, r) for n, r in out if r.strip(" ") != "" or n == 1]
-
-
-def fields(rec: str) -> list[str]:
-    out, cur, i, n = [], "", 0, len(rec)
-    at_start = True
-    while i <= n:
-        if i == n:
-            out.append(cur)
-            break
-        ch = rec[i]
-        if at_start and ch == '"':
-            j = i + 1
-            while j < n:
-                if rec[j] == '"':
-                    if j + 1 < n and rec[j + 1] == '"':
-                        j += 2
-                        continue
-                    break
-                j += 1
-            if j < n:
-                cur = rec[i : j + 1]
-                i = j + 1
-                while i < n and rec[i] != ",":
-                    i += 1
-                at_start = False
-                continue
-        if ch == ",":
-            out.append(cur)
-            cur, at_start = "", True
-        else:
-            cur += ch
-            at_start = False
-        i += 1
+    reader = csv.reader(line + "\n" for line in lines)
+    out, start = [], 1
+    for fields in reader:
+        raw = "\n".join(lines[start - 1 : reader.line_num]).removesuffix("\r")
+        if raw.strip(" ") or start == 1:
+            out.append((start, fields or [""], raw))
+        start = reader.line_num + 1
     return out
 
 
 def clean(v: str | None):
-    if v is None:
-        return None
-    t = v.strip(" ")
-    if len(t) >= 2 and t.startswith('"') and t.endswith('"'):
-        t = t[1:-1].replace('""', '"')
-    t = t.strip(" ")
-    return t or None
+    return (v or "").strip(" ") or None
 
 
 def typed(v, kind):
@@ -125,7 +77,7 @@ def read_files(rows):
     seen, typed_rows, rejects, drift = set(), [], [], []
     for path, _, content in rows:
         recs = records(decode(content))
-        header = [clean(f) or "" for f in fields(recs[0][1])] if recs else []
+        header = [clean(f) or "" for f in recs[0][1]]
         keys = [h.lower() for h in header]
         data = [r for r in recs if r[0] > 1]
         facts = [c for c, _ in FACTS]
@@ -136,8 +88,7 @@ def read_files(rows):
         if digest in seen:
             continue
         seen.add(digest)
-        for n, rec in data:
-            fs = fields(rec)
+        for n, fs, rec in data:
             if len(fs) != len(header):
                 rejects.append((path, n, rec, len(fs), len(header)))
                 continue

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,25 +10,20 @@ from contrail.operators import graph, sampling
 from contrail.sources import landing
 
 
-def test_encoding_is_found_behind_a_long_first_field(spark):
+def test_encoding_is_found_behind_a_long_first_field():
     # A made-up header: its first name is longer than any prefix one might probe.
-    text = ("é" * 70_000 + ",AIRLINE\n").encode("utf-16-le")
-    wide = ("界" * 40_000 + "A,B\n").encode("utf-16-le")
-    df = spark.createDataFrame([(bytearray(text),), (bytearray(wide),)], "content binary")
-    assert [r[0] for r in df.select(landing.detect_encoding(F.col("content"))).collect()] == ["UTF-16LE", "UTF-16LE"]
+    for name in ("é" * 70_000, "界" * 40_000):
+        assert landing.encoding_of(f"{name}A,B\n".encode("utf-16-le")) == "UTF-16LE"
 
 
-def test_long_quoted_field_is_split(spark):
+def test_long_quoted_field_is_split():
     long = "x" * 1_000_000
-    df = spark.createDataFrame([(f'1,"{long}, ""y""",2',)], "r string")
-    fields = df.select(landing.split_fields(F.col("r"))).first()[0]
-    assert fields == ["1", f'"{long}, ""y"""', "2"]
+    record = next(landing.read_records(f'1,"{long}, ""y""",2'))
+    assert record.fields == ["1", f'{long}, "y"', "2"]
 
 
-def test_invalid_byte_costs_one_character(spark):
-    row = (b"DATE\n2024\xff\n", "a.csv", datetime.datetime(2024, 1, 1))  # deliberately corrupted text
-    df = spark.createDataFrame([(bytearray(row[0]), row[1], row[2])], "content binary, path string, modified_at timestamp")
-    assert landing.decode_files(df).first()["text"] == "DATE\n2024�\n"
+def test_invalid_byte_costs_one_character():
+    assert landing.decoded(b"DATE\n2024\xff\n", "UTF-8") == "DATE\n2024�\n"  # deliberately corrupted text
 
 
 def test_components_of_a_long_chain(spark):
