@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import quality
-from contrail.plans import analysis_run, analytics, audit, clean_mart, enrichment, estimates, models, network, reports, serving
+from contrail.plans import analysis_run, analytics, audit, clean_mart, enrichment, estimates, landed_report, models, network, reports, serving
 from contrail.session import read_table, resumable_dir, run_dir
 from contrail.schemas import FLIGHT_SCHEMA
 from contrail.sources import landing, staging
@@ -302,7 +302,7 @@ def serving_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _open_store(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
     store = resumable_dir(spark, job) + "/serving"
-    return store, serving.open_serving_store(spark, store, _serving(spark, data_dir))
+    return store, serving.open_serving_store(spark, store, f"{data_dir.rstrip('/')}/loaded_flights.parquet")
 
 
 def current_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +335,7 @@ def merge_flights_into_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the current version of every flight; the merged table is written as one new version."""
     store, table = _open_store(spark, data_dir, "merge_flights_into_serving")
     merged = serving.merge_into_serving(_flights(spark, data_dir), table)
-    merged.write.mode("overwrite").parquet(serving.next_version(spark, store))
+    serving.replace_serving(spark, store, merged)
     return serving.read_serving(spark, store)
 
 
@@ -497,7 +497,7 @@ def stream_serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table kept current by upserting each batch of the stream."""
     base = resumable_dir(spark, "stream_serving_upsert")
     store = f"{base}/serving"
-    serving.open_serving_store(spark, store, _serving(spark, data_dir))
+    serving.open_serving_store(spark, store, f"{data_dir.rstrip('/')}/loaded_flights.parquet")
     flight_stream.upsert_serving_from_stream(_stream(spark, data_dir), f"{base}/checkpoint", store)
     return serving.read_serving(spark, store)
 
@@ -536,6 +536,12 @@ def flight_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
         _flights(spark, data_dir),
         _airlines(spark, data_dir),
         _airports(spark, data_dir),
-        _serving(spark, data_dir),
+        f"{data_dir.rstrip('/')}/loaded_flights.parquet",
         run_dir(spark, "flight_analysis_run"),
     )
+
+
+def landed_files_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports on the landed files alone, from one staged table, with a serving table of their own."""
+    files = read_table(spark, data_dir, "flight_files")
+    return landed_report.report_landed_files(spark, files, resumable_dir(spark, "landed_files_report"))

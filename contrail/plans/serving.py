@@ -1,15 +1,19 @@
 """The serving table: bounded loads, idempotent loads of new flights, merges and a clustered copy.
 
-The serving table lives in a store folder of committed versions
-(``v000000000000``, ``v000000000001`` ...).  An append adds files to the current version;
-a merge writes the whole merged table as the next version in one job, so
-readers see either the old or the new table.  A version counts only once
-Spark's ``_SUCCESS`` marker is present.
+The serving table lives in a store folder.  Rows lie in data folders that never change once
+written.  A version (``v000000000000``, ``v000000000001`` ...) is a small manifest that names the data folders
+of the whole table.  An append writes its own rows and a manifest with one more folder; a merge
+writes the merged table and a manifest that names it alone.  A version counts only once Spark's
+``_SUCCESS`` marker is present, so readers see all of a load or nothing, and two loads that
+started from the same version cannot both commit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.rules import empty_row
@@ -17,11 +21,19 @@ from contrail.operators.quality import length_violations
 from contrail.operators.row_ids import assign_row_ids
 from contrail.operators.versions import latest_per_key
 from contrail.plans.enrichment import conform_to_serving, within_serving_limits
+from contrail.session import ensure_checkpoint_dir
 from contrail.schemas import FACT_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, SERVING_COLUMNS, SERVING_LIMITS, SERVING_SCHEMA
 from contrail.sources.storage import is_committed, list_dirs
 
 EXTRACT_ROWS = 10_000
 
+#: The columns, besides the day part, whose filters the clustered copy serves.
+CLUSTERED_COLUMNS = ["date", "airline", "origin_airport", "destination_airport"]
+#: Each is dealt into 2 to the power of this many buckets.
+BUCKET_BITS = 5
+SLICE_ROWS = 1_000_000
+LEAST_SLICES = 64
+
 
 # ---------------------------------------------------------------- store
 
@@ -44,30 +56,61 @@ def has_version(spark: SparkSession, store: str, tag: str) -> bool:
     return any(v.endswith(f"-{tag}") and is_committed(spark, f"{store}/{v}") for v in list_dirs(spark, store))
 
 
+def data_folders(spark: SparkSession, version: str) -> list[str]:
+    """The data folders that a version is made of."""
+    return [r.folder for r in spark.read.schema("folder string").parquet(version).collect()]
+
+
+def read_version(spark: SparkSession, version: str) -> DataFrame:
+    """The serving table as a version holds it."""
+    return spark.read.schema(SERVING_SCHEMA).parquet(*data_folders(spark, version)).select(*SERVING_COLUMNS)
+
+
 def read_serving(spark: SparkSession, store: str) -> DataFrame:
     """The current serving table of the store."""
-    path = current_version(spark, store)
-    if path is None:
+    version = current_version(spark, store)
+    if version is None:
         raise FileNotFoundError(f"serving store {store} has no committed version")
-    return spark.read.schema(SERVING_SCHEMA).parquet(path).select(*SERVING_COLUMNS)
+    return read_version(spark, version)
+
+
+def publish(spark: SparkSession, store: str, folders: Sequence[str], tag: str = "") -> str:
+    """Commit a new version made of these data folders; fails if another load has taken its number."""
+    version = next_version(spark, store, tag)
+    spark.createDataFrame([(f,) for f in folders], "folder string").coalesce(1).write.parquet(version)
+    return version
+
+
+def _write_data(store: str, rows: DataFrame) -> str:
+    folder = f"{store}/data-{uuid.uuid4().hex[:12]}"
+    rows.select(*SERVING_COLUMNS).write.parquet(folder)
+    return folder
+
 
+def replace_serving(spark: SparkSession, store: str, table: DataFrame, tag: str = "") -> str:
+    """Commit ``table`` as the whole serving table."""
+    return publish(spark, store, [_write_data(store, table)], tag)
 
-def open_serving_store(spark: SparkSession, store: str, initial: DataFrame) -> DataFrame:
-    """Read the store, first initializing it from ``initial`` (an exported serving table) if it is empty."""
+
+def open_serving_store(spark: SparkSession, store: str, initial: DataFrame | str) -> DataFrame:
+    """Read the store; an empty one starts from ``initial``.
+
+    That is the path of an exported serving table, which is used where it lies and not copied, or a DataFrame.
+    """
     if current_version(spark, store) is None:
-        initial.select(*SERVING_COLUMNS).write.mode("overwrite").parquet(next_version(spark, store))
+        publish(spark, store, [initial if isinstance(initial, str) else _write_data(store, initial)])
     return read_serving(spark, store)
 
 
 def append_to_serving(spark: SparkSession, store: str, rows: DataFrame) -> None:
-    """Append rows to the current version; nothing is written if a row breaks a length limit."""
+    """Append rows; nothing is written if a row breaks a length limit, and no existing row is copied."""
     bad = length_violations(rows, SERVING_LIMITS).where(F.col("violations") > 0).limit(1).collect()
     if bad:
         raise ValueError(f"refusing to load: {bad[0]['rule']} longer than {bad[0]['max_length']} characters")
-    path = current_version(spark, store)
-    if path is None:
+    version = current_version(spark, store)
+    if version is None:
         raise FileNotFoundError(f"serving store {store} has no committed version")
-    rows.select(*SERVING_COLUMNS).write.mode("append").parquet(path)
+    publish(spark, store, [*data_folders(spark, version), _write_data(store, rows)])
 
 
 def max_id(serving: DataFrame) -> int:
@@ -99,10 +142,14 @@ def _same_flight(left: DataFrame, right: DataFrame, prefix: str) -> F.Column:
 # ---------------------------------------------------------------- loads
 
 
+def loadable_rows(flights: DataFrame) -> DataFrame:
+    """Conformed rows of non-empty flights that fit the limits, without ids."""
+    return conform_to_serving(flights.where(~empty_row() & within_serving_limits()))
+
+
 def serving_extract(flights: DataFrame, n: int = EXTRACT_ROWS) -> DataFrame:
-    """``n`` conformed rows of non-empty flights that fit the limits, without ids."""
-    candidates = flights.where(~empty_row() & within_serving_limits())
-    return conform_to_serving(candidates).limit(n)
+    """``n`` loadable rows."""
+    return loadable_rows(flights).limit(n)
 
 
 def rows_to_load(flights: DataFrame, serving: DataFrame, n: int = EXTRACT_ROWS) -> DataFrame:
@@ -125,17 +172,16 @@ def merge_into_serving(flights: DataFrame, serving: DataFrame) -> DataFrame:
     conformed fact columns; other target rows are unchanged; source flights
     with no target row are added with fresh ids above the previous maximum.
     """
+    ensure_checkpoint_dir(flights.sparkSession)
     source = conform_to_serving(loadable_current_flights(flights))
     src = source.select(*[F.col(c).alias(f"__s_{c}") for c in source.columns])
-    joined = serving.join(src, _same_flight(serving, src, "__s_"), "left")
-    matched = F.col("__s_date").isNotNull()
-    updated = joined.select(
-        "id",
-        *[F.when(matched, F.col(f"__s_{c}")).otherwise(F.col(c)).alias(c) for c in FACT_COLUMNS + ["is_long_haul", "day_part"]],
-    )
-    held = serving.select(*[F.col(k).alias(f"__t_{k}") for k in FLIGHT_KEY])
-    added = source.join(held, _same_flight(source, held, "__t_"), "left_anti")
-    return updated.unionByName(assign_row_ids(added, max_id(serving)))
+    joined = serving.join(src, _same_flight(serving, src, "__s_"), "full")
+    given = F.col("__s_date").isNotNull()
+    merged = joined.select(
+        "id", *[F.when(given, F.col(f"__s_{c}")).otherwise(F.col(c)).alias(c) for c in source.columns]
+    ).checkpoint()  # joined once, though ids are given to some rows only
+    added = assign_row_ids(merged.where("id is null").drop("id"), max_id(serving))
+    return merged.where("id is not null").unionByName(added)
 
 
 def upsert_received(received: DataFrame, changed: DataFrame, serving: DataFrame, start: DataFrame) -> DataFrame:
@@ -180,19 +226,42 @@ def reconcile_serving(flights: DataFrame, serving: DataFrame) -> DataFrame:
     )
 
 
-def write_clustered(serving: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write the serving table so filters on its indexed columns skip data.
+def quantile_buckets(table: DataFrame, column: str, buckets: int) -> DataFrame:
+    """The values of a column of codes or dates, in order, dealt into buckets that hold about as many rows each."""
+    counts = table.groupBy(column).count()
+    before = F.coalesce(F.sum("count").over(Window.orderBy(column).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum("count").over(Window.partitionBy())
+    # A value's middle row decides, so that one value with many rows does not leave a bucket empty before it.
+    return counts.select(column, F.floor((before + F.col("count") / 2) / total * buckets).cast("int").alias(f"__{column}"))
+
+
+def clustering_key(columns: Sequence[str], bits: int) -> Column:
+    """The bits of several bucket numbers in turn, highest first, so that near keys are near in every column."""
+    key = F.lit(0)
+    for bit in reversed(range(bits)):
+        for column in columns:
+            key = F.shiftleft(key, 1).bitwiseOR(F.shiftright(F.coalesce(f"__{column}", F.lit(0)), bit).bitwiseAND(F.lit(1)))
+    return key
+
+
+def write_clustered(serving: DataFrame, path: str, slices: int | None = None) -> None:
+    """Write the serving table so that a filter on any of its indexed columns skips data.
 
-    Rows are range-partitioned by date and carrier, so each file covers a
-    narrow slice of dates, then sorted by date, carrier, origin and
-    destination, so Parquet row-group statistics let scans skip row groups on
-    any of them; the day part, with four values, becomes a folder level.  The
-    earlier copy is replaced completely.
+    Date, carrier, origin and destination count alike: rows are sorted by the interleaved bits of
+    their quantiles.  Each file covers a narrow range of every column, and the statistics in its footer let scans
+    pass over it.  The day part, with four values, becomes a folder level.  There is a slice for every million
+    rows, and 64 at least.  The earlier copy is replaced completely.
     """
-    n = partitions or int(serving.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = slices or max(LEAST_SLICES, serving.count() // SLICE_ROWS)
+    keyed = serving
+    for column in CLUSTERED_COLUMNS:
+        keyed = keyed.join(quantile_buckets(serving, column, 1 << BUCKET_BITS), column, "left")
     (
-        serving.repartitionByRange(n, F.col("date").asc_nulls_last(), F.col("airline").asc_nulls_last())
-        .sortWithinPartitions("day_part", "date", "airline", "origin_airport", "destination_airport")
+        keyed.withColumn("__key", clustering_key(CLUSTERED_COLUMNS, BUCKET_BITS))
+        .select(*serving.columns, "__key")
+        .repartitionByRange(slices, "__key", "date")
+        .sortWithinPartitions("day_part", "__key", "date")
+        .drop("__key")
         .write.mode("overwrite")
         .partitionBy("day_part")
         .parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
@@ -28,3 +30,29 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+class SourceFile(NamedTuple):
+    """A file as its folder lists it."""
+
+    path: str
+    length: int
+    modified: int
+
+
+def list_files(spark: SparkSession, path: str) -> list[SourceFile]:
+    """The file at ``path``, or the files directly in that folder except markers and hidden ones."""
+    fs, p = _fs_path(spark, path)
+    files = [s for s in fs.listStatus(p) if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+    return [SourceFile(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in files]
+
+
+def read_head(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, or all if it is shorter."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        limited = spark.sparkContext._jvm.org.apache.commons.io.input.BoundedInputStream(stream, size)
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(limited))
+    finally:
+        stream.close()

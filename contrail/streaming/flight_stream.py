@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions import count_where, delay_midpoint, utc_date
 from contrail.plans import serving
-from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_SCHEMA, SERVING_SCHEMA
+from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from contrail.sources.storage import is_committed, list_dirs
 
 # How far event time may run ahead of a record before the record counts as late.
@@ -201,7 +201,10 @@ def upsert_serving_from_stream(stream: DataFrame, checkpoint: str, store: str) -
         if serving.has_version(spark, store, tag):
             return
         current = serving.read_serving(spark, store)
-        start = written("start", batch_id + 1) or write(current, "start", batch_id)
+        # The table before the first batch is remembered by its manifest.
+        start = written("start", batch_id + 1) or write(
+            spark.read.schema("folder string").parquet(serving.current_version(spark, store)), "start", batch_id
+        )
         earlier = written("flights", batch_id)
         known = batch.select(*FLIGHT_COLUMNS)
         if earlier:
@@ -209,7 +212,7 @@ def upsert_serving_from_stream(stream: DataFrame, checkpoint: str, store: str) -
         latest = spark.read.schema(FLIGHT_SCHEMA).parquet(
             write(serving.current_flights(known).select(*FLIGHT_COLUMNS), "flights", batch_id)
         )
-        merged = serving.upsert_received(latest, batch, current, spark.read.schema(SERVING_SCHEMA).parquet(start))
-        merged.write.parquet(serving.next_version(spark, store, tag))
+        merged = serving.upsert_received(latest, batch, current, serving.read_version(spark, start))
+        serving.replace_serving(spark, store, merged, tag)
 
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))

@@ -40,13 +40,51 @@ def test_new_flights_load_once(spark, sf001, scratch_dir):
     assert serving.read_serving(spark, store).count() == table.count() + n
 
 
+def test_a_load_copies_nothing_and_shows_only_when_committed(spark, sf001, scratch_dir):
+    import os
+
+    path = f"{sf001}/loaded_flights.parquet"
+    store = f"{scratch_dir}/serving"
+    table = serving.open_serving_store(spark, store, path)
+    first = serving.current_version(spark, store)
+    assert serving.data_folders(spark, first) == [path]
+    rows = serving.rows_to_load(read_table(spark, sf001, "flights"), table)
+    serving.append_to_serving(spark, store, rows)
+    folders = serving.data_folders(spark, serving.current_version(spark, store))
+    assert folders[0] == path and spark.read.parquet(*folders[1:]).count() == 10_000
+    assert serving.read_version(spark, first).count() == table.count()  # earlier versions stay readable
+    # A load that stopped before its manifest was complete is invisible.
+    stopped = serving.publish(spark, store, folders[1:])
+    os.remove(f"{stopped}/_SUCCESS")
+    assert serving.read_serving(spark, store).count() == table.count() + 10_000
+
+
+def test_filters_on_each_indexed_column_skip_row_groups(spark, sf001, scratch_dir):
+    import glob
+
+    table = read_table(spark, sf001.replace("0.01", "0.1"), "loaded_flights")
+    serving.write_clustered(table, f"{scratch_dir}/clustered")
+    ok, why = same_rows(serving.read_clustered(spark, f"{scratch_dir}/clustered").toPandas(), table.toPandas())
+    assert ok, why
+    groups = []
+    for path in glob.glob(f"{scratch_dir}/clustered/*/*.parquet"):
+        footer = pq.ParquetFile(path).metadata
+        for i in range(footer.num_row_groups):
+            columns = (footer.row_group(i).column(j) for j in range(footer.num_columns))
+            groups.append({c.path_in_schema: c.statistics for c in columns})
+    for column in serving.CLUSTERED_COLUMNS:
+        values = [r[0] for r in table.groupBy(column).count().dropna().orderBy("count").select(column).collect()]
+        read = [sum(g[column].has_min_max and g[column].min <= v <= g[column].max for g in groups) / len(groups) for v in values]
+        assert sum(read) / len(read) < 0.7, (column, read)
+
+
 def test_merge_keeps_ids_and_reruns_change_nothing(spark, sf001, scratch_dir):
     flights = read_table(spark, sf001, "flights")
     store, table = _store(spark, sf001, scratch_dir)
     old_ids = {r.id for r in table.select("id").collect()}
     top = max(old_ids)
     merged = serving.merge_into_serving(flights, table)
-    merged.write.parquet(serving.next_version(spark, store))
+    serving.replace_serving(spark, store, merged)
     once = serving.read_serving(spark, store)
     ids = [r.id for r in once.select("id").collect()]
     assert len(ids) == len(set(ids)) and old_ids <= set(ids) and all(i > top for i in set(ids) - old_ids)
@@ -137,7 +175,7 @@ def test_stream_upsert_in_batches_between_other_loads(spark, sf001, scratch_dir)
         pq.write_table(batch.toArrow(), f"{src}/part-{i}.parquet")
         flight_stream.upsert_serving_from_stream(flight_stream.flight_stream(spark, src), cp, store)
         # Another load writes a version of its own between the batches.
-        serving.read_serving(spark, store).write.parquet(serving.next_version(spark, store))
+        serving.replace_serving(spark, store, serving.read_serving(spark, store))
     got = serving.read_serving(spark, store)
     everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
     expected = serving.merge_into_serving(everything, start)
