@@ -124,3 +124,23 @@ def test_toxicity_of_held_out_documents(spark, sf001):
     scored = toxicity.score_toxicity(docs, labels).where("held_out").join(labels.where("toxic is not null"), "doc_id")
     right = scored.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0]
     assert right > 0.97
+
+
+def changed(text, place, word):
+    words = text.split(" ")
+    return " ".join([*words[:place], word, *words[place + 1 :]])
+
+
+def test_passages_of_common_lines_are_found(spark):
+    """Passages of five common lines, which many earlier documents hold in other surroundings, and slightly changed ones."""
+    docs, shared = [], set()
+    for p in range(80):
+        lines = [prose(10_000 + 5 * p + i, 12) for i in range(5)]
+        docs += [(100 * p + 10 * k + i, f"{prose(7 * k + i, 60)} {line} {prose(9 * k + i, 60)}") for i, line in enumerate(lines) for k in range(10)]
+        copies = [" ".join(lines), " ".join(lines) if p % 2 else changed(" ".join(lines), 5 + p % 50, "other")]
+        ids = [1_000_000 + 2 * p, 1_000_001 + 2 * p]
+        docs += [(i, f"{prose(i, 40)} {text} {prose(i + 1, 40)}") for i, text in zip(ids, copies, strict=True)]
+        shared.update(ids)
+    rows = repeated_passages.find_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).select("doc_id", "other_id").collect()
+    found = {r.doc_id for r in rows if {r.doc_id, r.other_id} <= shared}
+    assert len(found) >= 0.97 * len(shared)
