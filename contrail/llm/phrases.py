@@ -38,16 +38,17 @@ WORD = re.compile(rb"[^ \t" + BREAKS + rb"]+")
 LONGEST = 5
 #: A task adds up its counts once it holds this many.
 HELD_COUNTS = 2_000_000
-#: Long stripes are cut by a hash of the following word, so that no prefix, however common, is added up in one task.
+#: Stripes travel in this many blocks per language, chosen by a hash of the prefix.  So a task sends a bounded number of rows.
+BLOCKS = 1024
+#: Long stripes are spread over blocks by the following word, so that no prefix, however common, is added up in one task.
 #: That goes for the empty prefix, which every word follows, and for those that start with a phrase as common as this
-#: share of all words.  There are at most 1,000 such phrases.
-FIRST_CUTS = 1024
-COMMON_CUTS = 64
+#: share of all words, of which there are 1,000 at most.
+COMMON_PARTS = 64
 COMMON_SHARE = 1000
 #: The bitmap of frequent phrases takes up to this many bits, 32 MB.
 MOST_BITS = 1 << 28
 
-STRIPE = "lang string, prefix binary, cut int, next array<long>, count array<long>"
+STRIPES = "lang string, block int, stripes array<struct<prefix: binary, next: array<long>, count: array<long>{}>>"
 
 
 def chunks(texts: Iterator[tuple[str, bytes]]) -> Iterator[tuple[str, bytes]]:
@@ -120,42 +121,42 @@ class Counter:
         return self.parts[0]
 
 
-def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array(values))
+def list_array(values: pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), values)
 
 
-def cut_of(rows: np.ndarray, lang: str, known: Known | None) -> np.ndarray:
-    """The cut of the stripe that each phrase belongs to."""
+def blocks_of(rows: np.ndarray, lang: str, known: Known | None) -> np.ndarray:
+    """The block that each phrase, a row of word hashes, belongs to."""
     spread = scrambled(rows[:, -1])
-    if known is None:
-        return (spread % np.uint64(FIRST_CUTS)).astype(np.int32)
-    starts = phrase_keys(rows[:, : known.size].ravel(), known.size, lang)[:: known.size]
-    return np.where(among(starts, known.common), spread % np.uint64(COMMON_CUTS), 0).astype(np.int32)
+    if known is not None:
+        starts = phrase_keys(rows[:, : known.size].ravel(), known.size, lang)[:: known.size]
+        spread = np.where(among(starts, known.common), spread % np.uint64(COMMON_PARTS), np.uint64(0))
+    for column in rows[:, :-1].T:
+        spread = scrambled(spread + column)
+    return (spread % np.uint64(BLOCKS)).astype(np.int32)
 
 
-def stripes(lang: str, rows: np.ndarray, counts: np.ndarray, cuts: np.ndarray, words: list[str] | None) -> pa.RecordBatch:
-    """Group counted phrases, given as rows of word hashes, by prefix and cut."""
+def stripes(lang: str, rows: np.ndarray, counts: np.ndarray, blocks: np.ndarray, words: list[str] | None) -> pa.RecordBatch:
+    """Group counted phrases, given as rows of word hashes, by block and prefix."""
     width = rows.shape[1] - 1
-    order = np.lexsort((cuts, *rows[:, :-1].T))
-    rows, counts, cuts = rows[order], counts[order], cuts[order]
+    order = np.lexsort((*rows[:, :-1].T, blocks))
+    rows, counts, blocks = rows[order], counts[order], blocks[order]
     prefix = rows[:, :-1]
-    new = np.append(True, (cuts[1:] != cuts[:-1]) | (prefix[1:] != prefix[:-1]).any(axis=1))
-    first = np.flatnonzero(new)
+    first = np.flatnonzero(np.append(True, (blocks[1:] != blocks[:-1]) | (prefix[1:] != prefix[:-1]).any(axis=1)))
     data = prefix[first].astype(">u8").tobytes()
     ends = np.arange(len(first) + 1, dtype=np.int32) * 8 * width
     offsets = np.append(first, len(rows))
-    columns = [
-        pa.array([lang] * len(first), type=pa.string()),
-        pa.BinaryArray.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(data)]),
-        pa.array(cuts[first]),
-        list_array(rows[:, -1].view(np.int64), offsets),
-        list_array(counts.astype(np.int64), offsets),
-    ]
-    names = ["lang", "prefix", "cut", "next", "count"]
+    parts = {
+        "prefix": pa.BinaryArray.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(data)]),
+        "next": list_array(pa.array(rows[:, -1].view(np.int64)), offsets),
+        "count": list_array(pa.array(counts.astype(np.int64)), offsets),
+    }
     if words is not None:
-        columns.append(pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array([words[i] for i in order], pa.string())))
-        names.append("word")
-    return pa.RecordBatch.from_arrays(columns, names)
+        parts["word"] = list_array(pa.array([words[i] for i in order], pa.string()), offsets)
+    blocks = blocks[first]
+    start = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
+    inside = list_array(pa.StructArray.from_arrays(list(parts.values()), list(parts)), np.append(start, len(first)))
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(start), pa.string()), pa.array(blocks[start]), inside], ["lang", "block", "stripes"])
 
 
 def count_stripes(texts: DataFrame, sizes: tuple[int, ...], sent: Broadcast | None = None) -> DataFrame:
@@ -177,7 +178,7 @@ def count_stripes(texts: DataFrame, sizes: tuple[int, ...], sent: Broadcast | No
                 for i in range(0, len(keys), 500_000):
                     some = rows[i : i + 500_000]
                     spellings = [known[w] for w in some[:, 0].tolist()] if spelled else None
-                    yield stripes(lang, some, counts[i : i + 500_000], cut_of(some, lang, before), spellings)
+                    yield stripes(lang, some, counts[i : i + 500_000], blocks_of(some, lang, before), spellings)
             counters.clear()
 
         texts_in = (pair for b in batches for pair in zip(b["lang"].to_pylist(), b["text"].to_pylist(), strict=True))
@@ -211,17 +212,17 @@ def count_stripes(texts: DataFrame, sizes: tuple[int, ...], sent: Broadcast | No
                 yield from flush()
         yield from flush()
 
-    return texts.mapInArrow(run, STRIPE + (", word array<string>" if spelled else ""))
+    return texts.mapInArrow(run, STRIPES.format(", word: array<string>" if spelled else ""))
 
 
-def added_up(partial: DataFrame, least: int) -> DataFrame:
+def added_up(partial: DataFrame, least: int, spelled: bool = False) -> DataFrame:
     """Merge stripes element by element: the total of each and its entries that occur ``least`` times or more."""
-    names = [c for c in ("next", "count", "word") if c in partial.columns]
-    entries = partial.repartition("lang", "prefix", "cut").select("lang", "prefix", "cut", F.inline(F.arrays_zip(*names)))
-    kinds = [c for c in names if c != "count"]
-    counted = entries.groupBy("lang", "prefix", "cut", *kinds).agg(F.sum("count").alias("count"))
+    kinds = ["next", "word"] if spelled else ["next"]
+    sent = partial.repartition("lang", "block").select("lang", "block", F.inline("stripes"))
+    entries = sent.select("lang", "block", "prefix", F.inline(F.arrays_zip("count", *kinds)))
+    counted = entries.groupBy("lang", "block", "prefix", *kinds).agg(F.sum("count").alias("count"))
     entry = F.when(F.col("count") >= least, F.struct("count", *kinds))
-    merged = counted.groupBy("lang", "prefix", "cut").agg(F.sum("count").alias("total"), F.collect_list(entry).alias("entries"))
+    merged = counted.groupBy("lang", "block", "prefix").agg(F.sum("count").alias("total"), F.collect_list(entry).alias("entries"))
     return merged.where((F.size("entries") > 0) | (F.length("prefix") == 0)).checkpoint()
 
 
@@ -313,7 +314,7 @@ def mine_phrases(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    single = added_up(count_stripes(texts, (1,)), least)
+    single = added_up(count_stripes(texts, (1,)), least, spelled=True)
     words = phrase_counts(single)
     total = single.agg(F.sum("total")).first()[0] or 0
     pairs = added_up(count_stripes(texts, (2,), known_phrases(words, 1, total)), least)
