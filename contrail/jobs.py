@@ -517,12 +517,12 @@ def arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports clustered by delay, cancellation and volume profile."""
-    return models.airport_delay_clusters(_flights(spark, data_dir))
+    return models.airport_delay_clusters(_repaired(spark, data_dir, run_dir(spark, "airport_delay_clusters")))
 
 
 def daily_departures_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily departures per airport for the four weeks after the history."""
-    return models.daily_departures_forecast(_flights(spark, data_dir))
+    return models.daily_departures_forecast(_repaired(spark, data_dir, run_dir(spark, "daily_departures_forecast")))
 
 
 # ---------------------------------------------------------------- whole run

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.rules import empty_row
 from contrail.operators.quality import length_violations
 from contrail.operators.row_ids import assign_row_ids
 from contrail.operators.versions import latest_per_key
@@ -143,8 +142,8 @@ def _same_flight(left: DataFrame, right: DataFrame, prefix: str) -> F.Column:
 
 
 def loadable_rows(flights: DataFrame) -> DataFrame:
-    """Conformed rows of non-empty flights that fit the limits, without ids."""
-    return conform_to_serving(flights.where(~empty_row() & within_serving_limits()))
+    """Conformed rows that hold any fact and fit the limits, without ids."""
+    return conform_to_serving(flights.where(F.greatest(*[F.col(c).isNotNull() for c in FACT_COLUMNS]) & within_serving_limits()))
 
 
 def serving_extract(flights: DataFrame, n: int = EXTRACT_ROWS) -> DataFrame:

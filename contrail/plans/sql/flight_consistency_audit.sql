@@ -2,10 +2,10 @@
 WITH r AS (
   SELECT *,
     (date IS NULL AND day_of_week IS NULL AND airline IS NULL AND flight_number IS NULL AND tail_number IS NULL
-     AND origin_airport IS NULL AND destination_airport IS NULL AND departure_delay IS NULL AND distance IS NULL
-     AND arrival_delay IS NULL AND diverted IS NULL AND cancelled IS NULL AND cancellation_reason IS NULL
-     AND air_system_delay IS NULL AND security_delay IS NULL AND airline_delay IS NULL
-     AND late_aircraft_delay IS NULL AND weather_delay IS NULL AND departure_hour IS NULL
+     AND origin_airport IS NULL AND destination_airport IS NULL AND COALESCE(isnan(departure_delay), TRUE) AND COALESCE(isnan(distance), TRUE)
+     AND COALESCE(isnan(arrival_delay), TRUE) AND diverted IS NULL AND cancelled IS NULL AND cancellation_reason IS NULL
+     AND COALESCE(isnan(air_system_delay), TRUE) AND COALESCE(isnan(security_delay), TRUE) AND COALESCE(isnan(airline_delay), TRUE)
+     AND COALESCE(isnan(late_aircraft_delay), TRUE) AND COALESCE(isnan(weather_delay), TRUE) AND departure_hour IS NULL
      AND arrival_hour IS NULL) AS r_empty,
     COALESCE(day_of_week <> isodow(date), FALSE) AS r_weekday,
     COALESCE(departure_hour < 0 OR departure_hour > 24, FALSE)
