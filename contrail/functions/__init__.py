@@ -12,7 +12,6 @@ from contrail.functions.flight_columns import (
     iso_weekday,
     long_haul_flag,
     percent,
-    round_half_away,
     time_of_day,
     utc_date,
 )
@@ -29,7 +28,6 @@ __all__ = [
     "iso_weekday",
     "long_haul_flag",
     "percent",
-    "round_half_away",
     "time_of_day",
     "utc_date",
 ]

@@ -138,11 +138,6 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(_col(part).cast("double"), _col(whole).cast("double")) * F.lit(100.0)
 
 
-def round_half_away(value: ColumnOrName, digits: int = 2) -> Column:
-    """Round to ``digits`` decimals, halves away from zero (not banker's rounding)."""
-    return F.round(_col(value), digits)
-
-
 def haversine_miles(
     lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName, radius: float = EARTH_RADIUS_MILES
 ) -> Column:
