@@ -116,6 +116,7 @@ def assigned_literals(text: str) -> list[tuple[int, int, float]]:
             at = plus.end()
         if not spans:
             continue
+        spans = list(dict.fromkeys(spans))  # each literal once, or constants that add up earlier ones double with every line
         constants[name] = spans
         sensitive = name_score(name)
         if sensitive:

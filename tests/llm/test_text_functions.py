@@ -33,6 +33,12 @@ def test_constants_reach_sensitive_names():
     assert [text[a:b] for kind, a, b in secret_scan.find_secrets(text)] == ["9fA8xx71Qz!"]
 
 
+def test_constants_made_of_constants_stay_small():
+    lines = ['k0 = "9fA8xx71Qz!"', *(f"k{i + 1} = k{i} + k{i}" for i in range(200)), "password = k200"]
+    text = "\n".join(lines)
+    assert [text[a:b] for _, a, b in secret_scan.find_secrets(text)] == ["9fA8xx71Qz!"]
+
+
 def test_base_secrets_are_leftmost_and_not_retried():
     text = "password=token:abcdef API_KEY: 'abcdef12' AKIA" + "A1" * 8 + " " + "0f" * 12
     found = secret_scan.find_secrets(text)
