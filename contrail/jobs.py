@@ -9,16 +9,39 @@ warehouse folder (see :mod:`contrail.session`) and return what they wrote.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import quality
-from contrail.plans import analysis_run, analytics, audit, clean_mart, enrichment, estimates, landed_report, models, network, reports, serving
+from contrail.plans import (
+    analysis_run,
+    analytics,
+    audit,
+    clean_mart,
+    delay_analysis,
+    enrichment,
+    estimates,
+    landed_report,
+    models,
+    monthly_figures,
+    network,
+    reports,
+    serving,
+)
 from contrail.session import read_table, resumable_dir, run_dir
 from contrail.schemas import FLIGHT_SCHEMA
 from contrail.sources import landing, staging
 from contrail.streaming import flight_stream
 
+#: The days that flight deliveries cover.
+FIRST_DAY, LAST_DAY = datetime.date(2024, 1, 1), datetime.date(2025, 12, 31)
+#: Monthly figures were first published from the records that had arrived by then.
+FIRST_FIGURES = datetime.datetime(2025, 7, 1, tzinfo=datetime.timezone.utc)
+#: The month whose flights were loaded with airport numbers in place of codes.
+RELOADED_MONTH = datetime.date(2024, 10, 1)
+
 FLIGHT_PREVIEW_ORDER = [
     "ingested_at",
     "date",
@@ -389,6 +412,42 @@ def clean_flight_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, mart, f"{folder}/flights")
 
 
+def reload_serving_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table after its rows of October 2024 were replaced by that month's clean flights."""
+    store, _ = _open_store(spark, data_dir, "reload_serving_month")
+    clean = clean_mart.clean_flights(_repaired(spark, data_dir, run_dir(spark, "reload_serving_month")))
+    serving.reload_month(spark, store, clean, RELOADED_MONTH)
+    return serving.read_serving(spark, store)
+
+
+def airline_delay_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's mean delay against other carriers at the same airports and times of day."""
+    clean = clean_mart.clean_flights(_repaired(spark, data_dir, run_dir(spark, "airline_delay_like_for_like")))
+    return delay_analysis.airline_delay_like_for_like(clean, _airlines(spark, data_dir))
+
+
+def trace_late_aircraft_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-aircraft delay by the airport where each chain of held-up legs began."""
+    clean = clean_mart.clean_flights(_repaired(spark, data_dir, run_dir(spark, "trace_late_aircraft_delays")))
+    return delay_analysis.trace_late_aircraft_delays(clean)
+
+
+# ---------------------------------------------------------------- deliveries
+
+
+def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights received per carrier and day of 2024 and 2025 against the usual number."""
+    return delay_analysis.delivery_completeness(_flights(spark, data_dir), FIRST_DAY, LAST_DAY)
+
+
+def refresh_monthly_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers' monthly figures after a run over later records, beside those published from the earlier ones."""
+    store, flights = resumable_dir(spark, "refresh_monthly_figures"), _flights(spark, data_dir)
+    monthly_figures.refresh_figures(spark, store, flights, before=FIRST_FIGURES)
+    monthly_figures.refresh_figures(spark, store, flights)
+    return monthly_figures.compare_with_previous(spark, store)
+
+
 # ---------------------------------------------------------------- estimates
 
 

@@ -3,15 +3,17 @@
 The serving table lives in a store folder.  Rows lie in data folders that never change once
 written.  A version (``v000000000000``, ``v000000000001`` ...) is a small manifest that names the data folders
 of the whole table.  An append writes its own rows and a manifest with one more folder; a merge
-writes the merged table and a manifest that names it alone.  A version counts only once Spark's
+writes the merged table and a manifest that names it alone.  A reload of one month writes that month, and the
+manifest tells which months of the earlier folders no longer count.  A version counts only once Spark's
 ``_SUCCESS`` marker is present, so readers see all of a load or nothing, and two loads that
 started from the same version cannot both commit.
 """
 
 from __future__ import annotations
 
+import datetime
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ from contrail.sources.storage import is_committed, list_dirs
 
 EXTRACT_ROWS = 10_000
 
+#: A version's data folders, each with the first days of the months that later folders replace.
+MANIFEST_SCHEMA = "folder string, replaced array<date>"
+
 #: The columns, besides the day part, whose filters the clustered copy serves.
 CLUSTERED_COLUMNS = ["date", "airline", "origin_airport", "destination_airport"]
 #: Each is dealt into 2 to the power of this many buckets.
@@ -57,12 +62,35 @@ def has_version(spark: SparkSession, store: str, tag: str) -> bool:
 
 def data_folders(spark: SparkSession, version: str) -> list[str]:
     """The data folders that a version is made of."""
-    return [r.folder for r in spark.read.schema("folder string").parquet(version).collect()]
+    return [r.folder for r in spark.read.schema(MANIFEST_SCHEMA).parquet(version).collect()]
+
+
+def replaced_months(spark: SparkSession, version: str) -> dict[str, list[datetime.date]]:
+    """The months, by their first days, that no longer count in a data folder; folders that count whole are left out."""
+    return {r.folder: r.replaced for r in spark.read.schema(MANIFEST_SCHEMA).parquet(version).collect() if r.replaced}
+
+
+def in_month(month: datetime.date) -> Column:
+    """True for dates of the month that starts on ``month``, false for others and for NULL; prunes Parquet row groups."""
+    following = (month.replace(day=1) + datetime.timedelta(days=32)).replace(day=1)
+    return F.coalesce((F.col("date") >= F.lit(month.replace(day=1))) & (F.col("date") < F.lit(following)), F.lit(False))
 
 
 def read_version(spark: SparkSession, version: str) -> DataFrame:
     """The serving table as a version holds it."""
-    return spark.read.schema(SERVING_SCHEMA).parquet(*data_folders(spark, version)).select(*SERVING_COLUMNS)
+    reader = spark.read.schema(SERVING_SCHEMA)
+    replaced = replaced_months(spark, version)
+    whole = [f for f in data_folders(spark, version) if f not in replaced]
+    table = reader.parquet(*whole) if whole else spark.createDataFrame([], SERVING_SCHEMA)
+    by_months: dict[tuple, list[str]] = {}
+    for folder, months in replaced.items():
+        by_months.setdefault(tuple(sorted(months)), []).append(folder)
+    for months, folders in by_months.items():
+        rows = reader.parquet(*folders)
+        for month in months:
+            rows = rows.where(~in_month(month))
+        table = table.unionByName(rows)
+    return table.select(*SERVING_COLUMNS)
 
 
 def read_serving(spark: SparkSession, store: str) -> DataFrame:
@@ -73,10 +101,17 @@ def read_serving(spark: SparkSession, store: str) -> DataFrame:
     return read_version(spark, version)
 
 
-def publish(spark: SparkSession, store: str, folders: Sequence[str], tag: str = "") -> str:
+def publish(
+    spark: SparkSession,
+    store: str,
+    folders: Sequence[str],
+    tag: str = "",
+    replaced: Mapping[str, Sequence[datetime.date]] | None = None,
+) -> str:
     """Commit a new version made of these data folders; fails if another load has taken its number."""
     version = next_version(spark, store, tag)
-    spark.createDataFrame([(f,) for f in folders], "folder string").coalesce(1).write.parquet(version)
+    entries = [(f, list((replaced or {}).get(f, []))) for f in folders]
+    spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.parquet(version)
     return version
 
 
@@ -109,7 +144,8 @@ def append_to_serving(spark: SparkSession, store: str, rows: DataFrame) -> None:
     version = current_version(spark, store)
     if version is None:
         raise FileNotFoundError(f"serving store {store} has no committed version")
-    publish(spark, store, [*data_folders(spark, version), _write_data(store, rows)])
+    folders = [*data_folders(spark, version), _write_data(store, rows)]
+    publish(spark, store, folders, replaced=replaced_months(spark, version))
 
 
 def max_id(serving: DataFrame) -> int:
@@ -183,6 +219,39 @@ def merge_into_serving(flights: DataFrame, serving: DataFrame) -> DataFrame:
     return merged.where("id is not null").unionByName(added)
 
 
+def month_rows(flights: DataFrame, serving: DataFrame, month: datetime.date) -> DataFrame:
+    """What the serving table should hold for one month: each of its flights once, conformed, with an id.
+
+    ``flights`` has one row per flight.  A flight that the table holds keeps its smallest id; others get new ones above
+    the table's largest.  Flights that break a length limit are left out.
+    """
+    source = conform_to_serving(flights.where(in_month(month) & within_serving_limits()))
+    ids = serving.where(in_month(month)).groupBy(*FLIGHT_KEY).agg(F.min("id").alias("id"))
+    known = source.join(ids, FLIGHT_KEY, "left").select(*SERVING_COLUMNS).checkpoint()
+    added = assign_row_ids(known.where("id is null").drop("id"), max_id(serving))
+    return known.where("id is not null").unionByName(added)
+
+
+def reload_month(spark: SparkSession, store: str, flights: DataFrame, month: datetime.date) -> None:
+    """Replace one month of the store by the flights given, in one commit.
+
+    Only that month is written: the manifest hides it in the earlier folders, so other months stay where they lie.
+    If the month already holds just these rows, no version is committed.
+    """
+    ensure_checkpoint_dir(spark)
+    version = current_version(spark, store)
+    if version is None:
+        raise FileNotFoundError(f"serving store {store} has no committed version")
+    table = read_version(spark, version)
+    folder = _write_data(store, month_rows(flights, table, month))
+    before, after = table.where(in_month(month)), spark.read.schema(SERVING_SCHEMA).parquet(folder)
+    if before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty():
+        return
+    folders, replaced = data_folders(spark, version), replaced_months(spark, version)
+    hidden = {f: sorted({*replaced.get(f, []), month.replace(day=1)}) for f in folders}
+    publish(spark, store, [*folders, folder], replaced=hidden)
+
+
 def upsert_received(received: DataFrame, changed: DataFrame, serving: DataFrame, start: DataFrame) -> DataFrame:
     """The serving table after the flights named in ``changed`` (flight keys) took their latest received version.
 

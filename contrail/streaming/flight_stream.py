@@ -203,7 +203,7 @@ def upsert_serving_from_stream(stream: DataFrame, checkpoint: str, store: str) -
         current = serving.read_serving(spark, store)
         # The table before the first batch is remembered by its manifest.
         start = written("start", batch_id + 1) or write(
-            spark.read.schema("folder string").parquet(serving.current_version(spark, store)), "start", batch_id
+            spark.read.schema(serving.MANIFEST_SCHEMA).parquet(serving.current_version(spark, store)), "start", batch_id
         )
         earlier = written("flights", batch_id)
         known = batch.select(*FLIGHT_COLUMNS)
