@@ -13,7 +13,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from array import array
 from collections import Counter
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -32,16 +34,21 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 #: Runs of digits and dots are cut out first, so that a long run of digits costs one pass.
 DOTTED = re.compile(r"[0-9][0-9.]*+")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
-CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
+CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 
 TOKEN = re.compile(r"[A-Za-z0-9_%+-]*[A-Za-z][A-Za-z0-9_%-]*|[0-9]+|[^\sA-Za-z0-9]")
 #: Places that can hold an entity: seven or more digits with usual separators, or an at sign, perhaps written out.
-MANY_DIGITS = re.compile(r"[0-9](?:[\x20().-]{0,2}[0-9]){6,}")
+MANY_DIGITS = re.compile(r"[0-9](?:[\x20().-]{0,2}[0-9]){6,}+")
 AT_SIGN = re.compile(r"[@(\[](?:(?<=@)|at[\])])")
 #: Longest entity in tokens, and how far around a seed segments may begin and end.
 MAX_TOKENS, REACH = 16, 48
+#: An entity without an at sign has this many digits and nothing but separators beside them.
+LEAST_DIGITS, MOST_DIGITS = 7, 22
+SEPARATED = re.compile(r"[0-9\s+().-]*")
+#: Long regions are scored in blocks of this many tokens.
+BLOCK_TOKENS = 1_000
 
 
 def luhn(digits: str) -> bool:
@@ -107,7 +114,7 @@ def segment_features(text: str, start: int, end: int) -> list[float] | None:
     digits = digits_of(s)
     at = "@" in s or bool(re.search(r"[\[(]at[\])]", s))
     letters = bool(re.search(r"[^\W\d_]", s))
-    if not at and (letters or len(digits) < 7 or len(digits) > 22 or re.search(r"[^0-9\s+().-]", s)):
+    if not at and (letters or not LEAST_DIGITS <= len(digits) <= MOST_DIGITS or re.search(r"[^0-9\s+().-]", s)):
         return None
     groups = re.findall(r"[0-9]+", s)
     dots = re.fullmatch(r"[0-9]+(\.[0-9]+){3}", s) is not None
@@ -141,45 +148,86 @@ def segment_features(text: str, start: int, end: int) -> list[float] | None:
     ]
 
 
+def tokens_of(text: str, low: int, high: int) -> tuple[array, array]:
+    """Where the tokens between two places start and end."""
+    starts, ends = array("q"), array("q")
+    for m in TOKEN.finditer(text, low, high):
+        starts.append(m.start())
+        ends.append(m.end())
+    return starts, ends
+
+
+def segments_from(text: str, starts: array, ends: array, i: int) -> Iterator[tuple[int, list[float]]]:
+    """The candidate segments that begin with token ``i``: the place after their last token, and their features."""
+    start, stop = starts[i], min(len(starts), i + MAX_TOKENS)
+    reach = text[start : ends[stop - 1]]
+    digits, separated = 0, ends[stop - 1]
+    at = "@" in reach or "at)" in reach or "at]" in reach
+    if not at:
+        separated = SEPARATED.match(text, start, separated).end()
+    for j in range(i + 1, stop + 1):
+        end = ends[j - 1]
+        if not at:
+            if text[end - 1] in "0123456789":
+                digits += end - starts[j - 1]
+            if end > separated or digits > MOST_DIGITS:
+                return
+            if digits < LEAST_DIGITS:
+                continue
+        if (row := segment_features(text, start, end)) is not None:
+            yield j, row
+
+
+def best_segments(text: str, low: int, high: int, weights: np.ndarray) -> list[tuple[str, int, int]]:
+    """The best segmentation: maximum over all ways to cut a region into entities and single other tokens.
+
+    Features are held for one block of tokens at a time; what stays is a score and a back pointer for each token.
+    """
+    starts, ends = tokens_of(text, low, high)
+    size = len(starts)
+    total, entering = array("d", [0.0]) * (size + 1), array("d", [-np.inf]) * (size + 1)
+    begin, kind = array("q", [-1]) * (size + 1), bytearray(size + 1)
+    for first in range(0, size, BLOCK_TOKENS):
+        block = range(first, min(size, first + BLOCK_TOKENS))
+        segments = [(i, j, row) for i in block for j, row in segments_from(text, starts, ends, i)]
+        scores = np.array([row for *_, row in segments]).reshape(len(segments), FEATURES) @ weights
+        kinds, tops, c = scores.argmax(1), scores.max(1), 0
+        for i in block:
+            if i:
+                total[i] = max(total[i - 1], entering[i])
+            while c < len(segments) and segments[c][0] == i:
+                j = segments[c][1]
+                if total[i] + tops[c] > entering[j]:
+                    entering[j], begin[j], kind[j] = total[i] + tops[c], i, kinds[c]
+                c += 1
+    if size:
+        total[size] = max(total[size - 1], entering[size])
+    found, j = [], size
+    while j > 0:
+        if entering[j] > total[j - 1]:
+            found.append((KINDS[kind[j]], starts[begin[j]], ends[j - 1]))
+            j = begin[j]
+        else:
+            j -= 1
+    return found[::-1]
+
+
 class Lattice:
-    """The candidate segments of one region, as token positions and a feature matrix."""
+    """The candidate segments of a training text, as token positions and a feature matrix."""
 
-    def __init__(self, text: str, low: int, high: int):
-        tokens = [m.span() for m in TOKEN.finditer(text, low, high)]
-        self.size = len(tokens)
+    def __init__(self, text: str):
+        starts, ends = tokens_of(text, 0, len(text))
+        self.size = len(starts)
         self.ends_at: list[list[int]] = [[] for _ in range(self.size + 1)]
         self.begins, self.spans, rows = [], [], []
-        for i, (start, _) in enumerate(tokens):
-            for j in range(i + 1, min(self.size, i + MAX_TOKENS) + 1):
-                if (row := segment_features(text, start, tokens[j - 1][1])) is not None:
-                    self.ends_at[j].append(len(rows))
-                    self.begins.append(i)
-                    self.spans.append((start, tokens[j - 1][1]))
-                    rows.append(row)
+        for i in range(self.size):
+            for j, row in segments_from(text, starts, ends, i):
+                self.ends_at[j].append(len(rows))
+                self.begins.append(i)
+                self.spans.append((starts[i], ends[j - 1]))
+                rows.append(row)
         self.features = np.array(rows, dtype=float).reshape(len(rows), FEATURES)
 
-    def best(self, weights: np.ndarray) -> list[tuple[str, int, int]]:
-        """The best segmentation: maximum over all ways to cut the region into entities and single other tokens."""
-        if not len(self.features):
-            return []
-        scores = self.features @ weights
-        kind, top = scores.argmax(1), scores.max(1)
-        total, last = [0.0] * (self.size + 1), [-1] * (self.size + 1)
-        for j in range(1, self.size + 1):
-            total[j] = total[j - 1]
-            for c in self.ends_at[j]:
-                if total[self.begins[c]] + top[c] > total[j]:
-                    total[j], last[j] = total[self.begins[c]] + top[c], c
-        found, j = [], self.size
-        while j > 0:
-            c = last[j]
-            if c < 0:
-                j -= 1
-            else:
-                found.append((KINDS[kind[c]], *self.spans[c]))
-                j = self.begins[c]
-        return found[::-1]
-
     def gradient(self, weights: np.ndarray, gold: dict[tuple[int, int], str]) -> np.ndarray:
         """Gradient of the log-likelihood of the gold segments, by the forward and backward recursions."""
         scores = self.features @ weights
@@ -258,7 +306,7 @@ def training_examples(count: int, seed: int = 7) -> list[tuple[str, dict[tuple[i
 @cache
 def trained_field(examples: int = 500, epochs: int = 14, seed: int = 7) -> np.ndarray:
     """Feature weights per kind: likelihood training with adaptive steps over generated examples."""
-    lattices = [(Lattice(text, 0, len(text)), gold) for text, gold in training_examples(examples, seed)]
+    lattices = [(Lattice(text), gold) for text, gold in training_examples(examples, seed)]
     lattices = [x for x in lattices if len(x[0].features)]
     weights, squares = np.zeros((FEATURES, len(KINDS))), np.full((FEATURES, len(KINDS)), 1e-6)
     for epoch in range(epochs):
@@ -293,7 +341,7 @@ def find_personal_data(text: str | None, weights: np.ndarray) -> tuple[list, lis
         low, high = max(done, first - REACH), min(len(text), last + REACH)
         low = next((i for i in range(low, first) if i == 0 or text[i - 1].isspace()), first)
         high = next((i for i in range(high, min(len(text), high + REACH)) if text[i].isspace()), high)
-        for kind, start, end in Lattice(text, low, high).best(weights):
+        for kind, start, end in best_segments(text, low, high, weights):
             if start >= done and not covered.meets(start, end):
                 added.append((kind, start, end))
                 done = end

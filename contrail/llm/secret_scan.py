@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import string
 from collections import Counter
 
 from pyspark.sql import DataFrame
@@ -33,13 +34,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 HEX_RUNS = bytes(ord("h") if chr(i) in "0123456789abcdef" else 32 for i in range(256))
 
 OPERATOR = re.compile(r":=|=>|(?<![=!<>:])=(?![=>])|(?<!:):(?![:/=])")
-NAME_BEFORE = re.compile(r"""(?:(["'])([A-Za-z_][\w.\- ]*)\1|([A-Za-z_][\w.\-]*(?:\[["'][\w.\-]+["']\])?))[ \t]*$""", re.ASCII)
+NAME = re.compile(r"[A-Za-z_][\w.\- ]*", re.ASCII)
+INDEX = re.compile(r"""\[["'][\w.\-]+["']\]""", re.ASCII)
+NAME_CHARS = string.ascii_letters + string.digits + "_.-"
 QUOTED = re.compile(r'''[ \t]*[bru]?("(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+')''')
 BARE = re.compile(r"[ \t]*([^\s\"'`,;(){}\[\]<>]+)")
 PLUS = re.compile(r"[ \t]*\+(?=[ \t]*[\"'A-Za-z_])")
-#: An assigned name is at most this long; longer runs of name characters are data, not names.
-NAME_CHARS = 128
-
 #: How strongly a part of a name says that its value is a credential.
 SENSITIVE = {
     "password": 1.0,
@@ -88,15 +88,32 @@ def literal_score(value: str) -> float:
     return min(1.0, entropy / 3.0) * min(1.0, 0.5 + 0.25 * kinds)
 
 
+def assigned_name(before: str) -> str | None:
+    """The variable or key at the end of ``before``, the text between two operators; one with an index keeps it.
+
+    A line may break between the name and its operator.
+    """
+    before = before.removesuffix("\n").rstrip(" \t")
+    if before.endswith(('"', "'")):
+        quoted = before[before.rfind(before[-1], 0, -1) + 1 : -1]
+        return quoted if len(quoted) + 2 <= len(before) and NAME.fullmatch(quoted) else None
+    index = ""
+    if before.endswith("]") and (found := INDEX.fullmatch(before, max(0, before.rfind("[")))):
+        index, before = found[0], before[: found.start()]
+    name = before[len(before.rstrip(NAME_CHARS)) :].lstrip(string.digits + ".-")
+    return name + index if name else None
+
+
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     """(start, end, score) of every literal that reaches a sensitive name, by assignment or through constants."""
     constants: dict[str, list[tuple[int, int]]] = {}
     best: dict[tuple[int, int], float] = {}
+    after_last = 0
     for op in OPERATOR.finditer(text):
-        found = NAME_BEFORE.search(text, max(0, op.start() - NAME_CHARS), op.start())
-        if not found:
+        name = assigned_name(text[after_last : op.start()])
+        after_last = op.end()
+        if not name:
             continue
-        name = found[2] or found[3]
         spans, at = [], op.end()
         while True:
             if quoted := QUOTED.match(text, at):

@@ -19,6 +19,11 @@ import pyarrow.compute as pc
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Where white space does not stand alone between two words or lies at an end of the text.
+SPACE = r"[\x09-\x0D\x1C-\x20\x{85}\p{Z}]"
+UNUSUAL_SPACE = rf"^{SPACE}|{SPACE} | {SPACE}|{SPACE}$"
+
+
 def byte_letters() -> dict[int, str]:
     """The letter by which byte-level BPE files write each byte: printable ones as themselves, others from U+0100 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -52,9 +57,9 @@ class BatchTokenizer:
     def encode_texts(self, texts: pa.Array) -> list[np.ndarray]:
         """One id array per text; null counts as empty."""
         texts = pc.fill_null(texts, "")
-        # Runs of blanks are cut differently from single ones, so texts that hold one are encoded whole.
+        # White space is cut by what stands beside it, so texts where a blank meets more of it are encoded whole.
         # So are texts with added tokens, which may lie within a word.
-        whole = pc.match_substring(texts, "  ")
+        whole = pc.match_substring_regex(texts, UNUSUAL_SPACE)
         for token in self.added:
             whole = pc.or_(whole, pc.match_substring(texts, token))
         words = pc.split_pattern(pc.if_else(whole, "", texts), " ")

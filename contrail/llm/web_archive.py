@@ -51,6 +51,11 @@ def sql_schema(columns: dict[str, pa.DataType]) -> str:
     return ", ".join(f"{name} {SQL_TYPES[kind]}" for name, kind in columns.items())
 
 
+def file_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the path there; Spark's ``s3a`` and ``s3n`` name the same stores as ``s3``."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", folder))
+
+
 def record_uri(page_id: int | None) -> str:
     return f"urn:page:{'' if page_id is None else page_id}"
 
@@ -122,7 +127,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     spark = pages.sparkSession
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = file_store(folder)
         store.create_dir(path, recursive=True)
         out, name, at = None, "", 0
         for batch in batches:
@@ -177,7 +182,7 @@ def read_archives(index: DataFrame, folder: str, with_payload: bool = False) ->
     columns = RECORDS | ({"payload": pa.binary()} if with_payload else {})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = file_store(folder)
         wanted = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
         for name, start, end, members in ranges(wanted):
             with store.open_input_file(f"{path}/{name}") as file:

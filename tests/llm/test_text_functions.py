@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+from functools import cache
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,7 @@ from contrail.llm import (
     toxicity,
     web_archive,
 )
-from contrail.llm.token_ids import BatchTokenizer
+from contrail.llm.token_ids import BatchTokenizer, batch_tokenizer
 
 
 def test_constants_reach_sensitive_names():
@@ -39,6 +41,27 @@ def test_constants_made_of_constants_stay_small():
     assert [text[a:b] for _, a, b in secret_scan.find_secrets(text)] == ["9fA8xx71Qz!"]
 
 
+@pytest.mark.parametrize(
+    ("before", "name"),
+    [
+        ("x, " + "a" * 5_000 + "_password ", "a" * 5_000 + "_password"),
+        ("db['password']", "db['password']"),
+        ("{'my password'\t", "my password"),
+        ("9.password", "password"),
+        ("f(password)", None),
+        ('"', None),
+        ("", None),
+    ],
+)
+def test_assigned_names_are_read_whole(before, name):
+    assert secret_scan.assigned_name(before) == name
+
+
+def test_a_long_name_is_sensitive_by_its_beginning():
+    text = "password_" + "a" * 500 + ' = "9fA8xx71Qz!"'
+    assert [text[a:b] for kind, a, b in secret_scan.find_secrets(text)] == ["9fA8xx71Qz!"]
+
+
 def test_base_secrets_are_leftmost_and_not_retried():
     text = "password=token:abcdef API_KEY: 'abcdef12' AKIA" + "A1" * 8 + " " + "0f" * 12
     found = secret_scan.find_secrets(text)
@@ -73,6 +96,37 @@ def test_numbers_beside_base_spans_are_found(text, clean):
     assert personal_data.redact(text, base + added) == clean
 
 
+def test_long_rows_of_numbers_take_little_memory(monkeypatch):
+    import tracemalloc
+
+    weights = personal_data.trained_field()
+    text = " ".join(["48151", "62342", "555-123-4567"] * 4_000)
+    tracemalloc.start()
+    whole = personal_data.find_personal_data(text, weights)
+    assert tracemalloc.get_traced_memory()[1] < 16_000_000
+    tracemalloc.stop()
+    monkeypatch.setattr(personal_data, "BLOCK_TOKENS", 7)
+    assert personal_data.find_personal_data(text, weights) == whole
+
+
+def test_the_best_segmentation_scores_as_high_as_any():
+    """Compared with every way to cut a short text."""
+    weights = personal_data.trained_field()
+    for text in ("a 614-555-8001 b", "(614) 555 8001 12", "x(at)y.org 5551234", "1 2 3 4 5 6 7 8"):
+        starts, ends = personal_data.tokens_of(text, 0, len(text))
+
+        def score(i, j):
+            row = personal_data.segment_features(text, starts[i], ends[j - 1])
+            return -np.inf if row is None else (np.array(row) @ weights).max()
+
+        def best(i):
+            return 0.0 if i == len(starts) else max(best(i + 1), *(score(i, j) + best(j) for j in range(i + 1, len(starts) + 1)))
+
+        found = personal_data.best_segments(text, 0, len(text), weights)
+        total = sum((np.array(personal_data.segment_features(text, a, b)) @ weights).max() for _, a, b in found)
+        assert total == pytest.approx(best(0))
+
+
 def test_simhash_matches_its_definition():
     for text in ("", "One", "a B c d e", " ".join(map(str, range(50)))):
         words = text.lower().split()
@@ -91,17 +145,39 @@ def test_close_fingerprints_always_share_a_key():
     assert (similar_hashes.wildcard_keys(prints, 4) == similar_hashes.wildcard_keys(others, 4)).any(1).all()
 
 
-def test_token_ids_equal_the_tokenizer():
+@cache
+def plain_tokenizer(path):
     from tokenizers import Tokenizer
 
+    return Tokenizer.from_file(path)
+
+
+def test_token_ids_equal_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    plain = Tokenizer.from_file(path)
+    plain = plain_tokenizer(path)
     texts = [None, "", "  a", "a  b\n c\n\n  d", "it's 5,000 <|endoftext|> ñandú.\nUnd", "a\t b\x1c c", " " * 3000, "中文 字,", "é"]
     texts += ["<|endoftext|>", "a<|endoftext|>b", "one <|endoftext|> two <|endoftext|>", "a  <|endoftext|><|endoftext|>  b", "<|endoftext |>"]
     got = BatchTokenizer(path).encode_texts(pa.array(texts))
     assert [g.tolist() for g in got] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.text(alphabet="ab1. \n\t\r\x1c\x85\u00a0\u2003\u3000'sé", max_size=12), min_size=1, max_size=20))
+def test_token_ids_are_right_beside_any_white_space(texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = plain_tokenizer(path)
+    got = batch_tokenizer(path).encode_texts(pa.array(texts))
+    assert [g.tolist() for g in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_archives_open_object_stores_by_the_names_spark_uses(monkeypatch):
+    asked = []
+    monkeypatch.setattr(web_archive.fs, "FileSystem", SimpleNamespace(from_uri=asked.append))
+    for folder in ("s3a://bucket/pages", "s3://bucket/pages", "/data/s3a://x"):
+        web_archive.file_store(folder)
+    assert asked == ["s3://bucket/pages", "s3://bucket/pages", "/data/s3a://x"]
+
+
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.integers(0, 40), min_size=32, max_size=32))
 def test_patterns_hold_every_item_once(counts):
