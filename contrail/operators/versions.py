@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str], count_name: str = "versions") -> DataFrame:
     """One row per non-NULL ``key``: the greatest row under ``order`` then the other columns, plus a row count.
 
-    Written as ``max`` over a struct instead of a window, so Spark combines
-    partial maxima map-side: a key delivered millions of times costs one small
-    buffer per task, not one huge sorted group.  Struct comparison orders field
-    by field with NULL lowest, so a later ``ingested_at`` wins and exact repeats
-    collapse.
+    Rows are dealt by key before they are reduced.  Most keys have one or two rows, so a task
+    that reduced its own input first would sort all of it, however many rows a compressed
+    file holds, and save little.  The maximum over a struct keeps one row per key at hand, even for a key
+    delivered millions of times.  Struct comparison orders field by field with NULL lowest, so a
+    later ``ingested_at`` wins and exact repeats collapse.
     """
     rest = [c for c in df.columns if c not in key and c not in order]
     fields = list(order) + rest
@@ -24,6 +24,7 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str], coun
         cond = cond & F.col(k).isNotNull()
     best = (
         df.where(cond)
+        .repartition(*key)
         .groupBy(*key)
         .agg(F.max(F.struct(*[F.col(c) for c in fields])).alias("__best"), F.count(F.lit(1)).alias(count_name))
     )
