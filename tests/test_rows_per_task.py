@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from contrail.plans import serving
+from contrail.plans import clean_mart, serving
 from contrail.session import read_table
 
 
-@pytest.mark.parametrize("reduce", [serving.current_flights])
+@pytest.mark.parametrize("reduce", [serving.current_flights, clean_mart.flight_version_history])
 def test_no_task_sorts_its_whole_input(spark, sf0001, reduce):
     plan = reduce(read_table(spark, sf0001, "flights"))._jdf.queryExecution().executedPlan().toString()
     _, _, before_the_shuffle = plan.rpartition("Exchange hashpartitioning")
