@@ -212,7 +212,8 @@ def upsert_serving_from_stream(stream: DataFrame, checkpoint: str, store: str) -
         latest = spark.read.schema(FLIGHT_SCHEMA).parquet(
             write(serving.current_flights(known).select(*FLIGHT_COLUMNS), "flights", batch_id)
         )
-        merged = serving.upsert_received(latest, batch, current, serving.read_version(spark, start))
+        changed = batch if earlier else None  # the first batch brings every flight received
+        merged = serving.upsert_received(latest, changed, current, serving.read_version(spark, start))
         serving.replace_serving(spark, store, merged, tag)
 
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))

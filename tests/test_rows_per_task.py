@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from contrail.plans import clean_mart, serving
+from contrail.schemas import FLIGHT_COLUMNS
 from contrail.session import read_table
 
 
@@ -15,3 +16,12 @@ def test_no_task_sorts_its_whole_input(spark, sf0001, reduce):
     assert "Scan parquet" in before_the_shuffle
     assert "Sort" not in before_the_shuffle and "Aggregate" not in before_the_shuffle
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_first_delivery_changes_every_flight_received(spark, sf0001):
+    table = read_table(spark, sf0001, "loaded_flights")
+    received = serving.current_flights(read_table(spark, sf0001, "flights")).select(*FLIGHT_COLUMNS)
+    whole = serving.upsert_received(received, None, table, table).drop("id")
+    named = serving.upsert_received(received, received, table, table).drop("id")
+    assert whole.count() > table.count()
+    assert whole.exceptAll(named).isEmpty() and named.exceptAll(whole).isEmpty()
