@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from contrail.plans import clean_mart, serving
+from contrail.plans import audit, clean_mart, serving
 from contrail.schemas import FLIGHT_COLUMNS
 from contrail.session import read_table
 
@@ -18,6 +18,13 @@ def test_no_task_sorts_its_whole_input(spark, sf0001, reduce):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_both_tables_are_written_even_if_no_row_breaks_a_rule(spark, sf0001, scratch_dir):
+    tagged = audit.tag_invalid_flights(read_table(spark, sf0001, "flights")).where("valid")
+    clean, quarantined = audit.write_quarantine(spark, tagged, f"{scratch_dir}/split")
+    assert clean.count() == tagged.count() > 0
+    assert quarantined.count() == spark.read.parquet(f"{scratch_dir}/split/valid=false").count() == 0
+
+
 def test_a_first_delivery_changes_every_flight_received(spark, sf0001):
     table = read_table(spark, sf0001, "loaded_flights")
     received = serving.current_flights(read_table(spark, sf0001, "flights")).select(*FLIGHT_COLUMNS)
