@@ -27,6 +27,9 @@ TRAIN_END = datetime.date(2025, 9, 30)
 SCORE_START = datetime.date(2025, 10, 1)
 SCORE_END = datetime.date(2025, 12, 31)
 
+#: Training rows that one task holds, as vectors, through all iterations.
+TASK_ROWS = 500_000
+
 # Categorical schedule features known before departure.
 SCHEDULE_CATEGORIES = ["airline", "origin_airport", "destination_airport", "__hour", "__weekday", "__month"]
 
@@ -65,6 +68,16 @@ def _in_period(start: datetime.date | None, end: datetime.date) -> F.Column:
     return cond
 
 
+def _dealt(train: DataFrame) -> DataFrame:
+    """The training columns dealt evenly over tasks.
+
+    An iterative fit keeps its rows as vectors, many times larger than in a compressed file, whose rows would all stay in one task.
+    """
+    tasks = max(train.sparkSession.sparkContext.defaultParallelism, train.count() // TASK_ROWS + 1)
+    columns = [*SCHEDULE_CATEGORIES, "__distance", "__no_distance", "label"]
+    return train.select(*columns, "date", "flight_number").repartition(tasks, "date", "flight_number", "airline", "origin_airport")
+
+
 def cancellation_risk(flights: DataFrame) -> DataFrame:
     """p_cancel for every flight of the scoring quarter, from a logistic model of the schedule."""
     labelled = flights.where(F.col("cancelled").isin(0, 1) & F.col("date").isNotNull()).select(
@@ -74,13 +87,10 @@ def cancellation_risk(flights: DataFrame) -> DataFrame:
         "label", F.col("cancelled").cast("double")
     )
     score = _schedule_features(labelled.where(_in_period(SCORE_START, SCORE_END)))
-    model = Pipeline(
-        stages=[
-            *_encoding_stages(["__distance", "__no_distance"]),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
-        ]
-    ).fit(train)
-    scored = model.transform(score)
+    encoding = Pipeline(stages=_encoding_stages(["__distance", "__no_distance"])).fit(train)
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    model = regression.fit(encoding.transform(_dealt(train)))
+    scored = model.transform(encoding.transform(score))
     return scored.select(
         "date",
         F.col("__airline_raw").alias("airline"),

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from contrail.plans import audit, clean_mart, serving
+from contrail.plans import audit, clean_mart, models, serving
 from contrail.schemas import FLIGHT_COLUMNS
 from contrail.session import read_table
 
@@ -25,6 +26,14 @@ def test_both_tables_are_written_even_if_no_row_breaks_a_rule(spark, sf0001, scr
     assert quarantined.count() == spark.read.parquet(f"{scratch_dir}/split/valid=false").count() == 0
 
 
+def test_training_rows_are_dealt_over_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(models, "TASK_ROWS", 100)
+    flights = read_table(spark, sf0001, "flights").where("date is not null").limit(2000).coalesce(1)
+    train = models._schedule_features(flights).withColumn("label", F.lit(0.0))
+    sizes = models._dealt(train).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == train.count() and sizes.max() < 300
+
+
 def test_a_first_delivery_changes_every_flight_received(spark, sf0001):
     table = read_table(spark, sf0001, "loaded_flights")
     received = serving.current_flights(read_table(spark, sf0001, "flights")).select(*FLIGHT_COLUMNS)
