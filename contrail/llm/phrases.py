@@ -1,15 +1,16 @@
 """Mine phrases whose words occur together more often than their parts suggest.
 
 Phrases are counted in stripes: the words before the last one, the prefix, key a counter
-of the words that follow.  The empty prefix counts the single words.  Tasks count whole
-stripes of their own texts and Spark adds them up element by element, so one table
-gives the extensions of a phrase, the total of a language and the most frequent
-longer phrase around a shorter one.
-
-Only frequent phrases matter and all parts of a frequent phrase are frequent.  Texts are
-read three times, for single words, pairs and longer phrases.  The later readings leave out what holds
-a part known to be rare.  That knowledge travels as a bitmap of bounded size.  A wrong bit
-costs some work and never changes a count, since counts are compared again after adding up.
+of the words that follow.  The empty prefix counts the single words.  Stripes are added up
+element by element, so one table gives the extensions of a phrase, the total of a language
+and the most frequent longer phrase around a shorter one.
+
+Only frequent phrases matter, but a task cannot tell from its own texts which ones are frequent, and
+nearly all phrases that it sees are rare.  So texts are read four times: for single words, for pairs
+and for longer phrases by slots alone, and for the counts of the phrases that remain.  Slots are numbered
+by a hash of the phrase and take few bytes to count.  A phrase in a slot with too few occurrences is rare.
+Which slots are left travels to all tasks as a bitmap of bounded size.  A slot that holds several phrases costs
+some work and never changes a count, since counts are compared again after adding up.
 """
 
 from __future__ import annotations
@@ -39,13 +40,17 @@ LONGEST = 5
 #: A task adds up its counts once it holds this many.
 HELD_COUNTS = 2_000_000
 #: Long stripes are cut by a hash of the following word, so that no prefix, however common, is added up in one task.
-#: That goes for the empty prefix, which every word follows, and for those that start with a phrase as common as this
-#: share of all words.  There are at most 1,000 such phrases.
+#: That goes for the empty prefix, which every word follows, and for those that start with a word as common as this
+#: share of all words.  There are at most 1,000 such words.
 FIRST_CUTS = 1024
 COMMON_CUTS = 64
 COMMON_SHARE = 1000
-#: The bitmap of frequent phrases takes up to this many bits, 32 MB.
+#: Stripes of several words are added up in this many shares for each language and size, whatever the number of prefixes.
+SHARES = 128
+#: A bitmap of frequent phrases takes up to this many bits, 32 MB.
 MOST_BITS = 1 << 28
+#: Slots are added up in blocks of this many, as many as two bytes can number.
+BLOCK = 1 << 16
 
 STRIPE = "lang string, prefix binary, cut int, next array<long>, count array<long>"
 
@@ -76,9 +81,8 @@ def chunks(texts: Iterator[tuple[str, bytes]]) -> Iterator[tuple[str, bytes]]:
 class Known(NamedTuple):
     """What all tasks know about the phrases that were counted before."""
 
-    size: int
-    frequent: np.ndarray  # a bitmap of their keys
-    common: np.ndarray  # the keys of the most common ones, in order
+    frequent: dict[int, np.ndarray]  # for each size, a bitmap of the keys of phrases that may be frequent
+    common: np.ndarray  # the keys of the most common words, in order
 
 
 def phrase_keys(words: np.ndarray, size: int, lang: str) -> np.ndarray:
@@ -124,13 +128,11 @@ def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array(values))
 
 
-def cut_of(rows: np.ndarray, lang: str, known: Known | None) -> np.ndarray:
-    """The cut of the stripe that each phrase belongs to."""
-    spread = scrambled(rows[:, -1])
-    if known is None:
-        return (spread % np.uint64(FIRST_CUTS)).astype(np.int32)
-    starts = phrase_keys(rows[:, : known.size].ravel(), known.size, lang)[:: known.size]
-    return np.where(among(starts, known.common), spread % np.uint64(COMMON_CUTS), 0).astype(np.int32)
+def share_of(rows: np.ndarray, lang: str, common: np.ndarray) -> np.ndarray:
+    """The share of the stripe that each phrase, given as a row of word hashes, belongs to."""
+    prefix = window_hashes(rows[:, :-1].ravel(), rows.shape[1] - 1)[:: rows.shape[1] - 1]
+    cut = np.where(among(phrase_keys(rows[:, 0], 1, lang), common), scrambled(rows[:, -1]) % np.uint64(COMMON_CUTS), np.uint64(0))
+    return (scrambled(prefix + cut) % np.uint64(SHARES)).astype(np.int32)
 
 
 def stripes(lang: str, rows: np.ndarray, counts: np.ndarray, cuts: np.ndarray, words: list[str] | None) -> pa.RecordBatch:
@@ -158,60 +160,171 @@ def stripes(lang: str, rows: np.ndarray, counts: np.ndarray, cuts: np.ndarray, w
     return pa.RecordBatch.from_arrays(columns, names)
 
 
-def count_stripes(texts: DataFrame, sizes: tuple[int, ...], sent: Broadcast | None = None) -> DataFrame:
-    """Stripes of all phrases of the given sizes whose parts are frequent by the broadcast :class:`Known`.
+def words_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, np.ndarray, np.ndarray]]:
+    """(language, text, word hashes, their places) of the texts in the columns lang and text, a few MB at a time."""
+    texts = (pair for b in batches for pair in zip(b["lang"].to_pylist(), b["text"].to_pylist(), strict=True))
+    for lang, data in chunks(texts):
+        words, places = hash_words(data, IS_WORD)
+        if len(words):
+            yield lang, data, words, places
+
+
+def phrases_in(
+    batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...], known: Known
+) -> Iterator[tuple[str, int, np.ndarray, np.ndarray]]:
+    """(language, size, word hashes, where phrases start) for the phrases whose known parts may all be frequent."""
+    for lang, data, words, places in words_in(batches):
+        breaks = np.cumsum(IS_BREAK[np.frombuffer(data, np.uint8)], dtype=np.int32)[places]
+        allowed = {part: is_set(bitmap, phrase_keys(words, part, lang)) for part, bitmap in known.frequent.items()}
+        for size in sizes:
+            n = len(words) - size + 1
+            if n <= 0:
+                continue
+            keep = breaks[:n] == breaks[size - 1 :]
+            for part, frequent in allowed.items():
+                for i in range(size - part + 1):
+                    keep &= frequent[i : i + n]
+            if keep.any():
+                yield lang, size, words, np.flatnonzero(keep)
 
-    Each task counts its own texts (columns lang and text, as bytes).  Single words come with their spelling.
-    """
-    spelled = sizes == (1,)
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """Stripes of the empty prefix: each task counts the single words of its own texts, with their spelling."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = sent.value if sent else None
-        counters: dict[tuple[str, int], Counter] = {}
+        counters: dict[str, Counter] = {}
         spelling: dict[str, dict[int, str]] = {}
 
         def flush() -> Iterator[pa.RecordBatch]:
-            for (lang, _), counter in counters.items():
+            for lang, counter in counters.items():
                 keys, rows, counts = counter.merge()
-                known = spelling.pop(lang, {}) if spelled else None
+                known = spelling.pop(lang)
                 for i in range(0, len(keys), 500_000):
                     some = rows[i : i + 500_000]
-                    spellings = [known[w] for w in some[:, 0].tolist()] if spelled else None
-                    yield stripes(lang, some, counts[i : i + 500_000], cut_of(some, lang, before), spellings)
+                    cuts = (scrambled(some[:, 0]) % np.uint64(FIRST_CUTS)).astype(np.int32)
+                    yield stripes(lang, some, counts[i : i + 500_000], cuts, [known[w] for w in some[:, 0].tolist()])
             counters.clear()
 
-        texts_in = (pair for b in batches for pair in zip(b["lang"].to_pylist(), b["text"].to_pylist(), strict=True))
-        for lang, data in chunks(texts_in):
-            words, places = hash_words(data, IS_WORD)
-            if not len(words):
-                continue
-            breaks = np.cumsum(IS_BREAK[np.frombuffer(data, np.uint8)], dtype=np.int32)[places]
-            if before:
-                allowed = is_set(before.frequent, phrase_keys(words, before.size, lang))
-            for size in sizes:
-                n = len(words) - size + 1
-                if n <= 0:
-                    continue
-                keep = breaks[:n] == breaks[size - 1 :]
-                for i in range(size - before.size + 1 if before else 0):
-                    keep &= allowed[i : i + n]
-                at = np.flatnonzero(keep)
-                rows = words[at[:, None] + np.arange(size)]
-                keys = words[at] if size == 1 else window_hashes(words, size)[at]
-                counter = counters.setdefault((lang, size), Counter())
-                distinct = counter.add(keys, rows)
-                if spelled:
-                    known = spelling.setdefault(lang, {})
-                    for word, place in zip(words[distinct].tolist(), places[distinct].tolist(), strict=True):
-                        if word not in known:
-                            known[word] = WORD.match(data, place).group().decode("utf-8", "replace")
-                if counter.held > HELD_COUNTS:
-                    counter.merge()
+        for lang, data, words, places in words_in(batches):
+            counter = counters.setdefault(lang, Counter())
+            distinct = counter.add(words, words[:, None])
+            known = spelling.setdefault(lang, {})
+            for word, place in zip(words[distinct].tolist(), places[distinct].tolist(), strict=True):
+                if word not in known:
+                    known[word] = WORD.match(data, place).group().decode("utf-8", "replace")
+            if counter.held > HELD_COUNTS:
+                counter.merge()
             if sum(c.held for c in counters.values()) > HELD_COUNTS:
                 yield from flush()
         yield from flush()
 
-    return texts.mapInArrow(run, STRIPE + (", word array<string>" if spelled else ""))
+    return texts.mapInArrow(run, STRIPE + ", word array<string>")
+
+
+def may_be_frequent(texts: DataFrame, sizes: tuple[int, ...], sent: Broadcast, least: int, total: int) -> np.ndarray:
+    """A bitmap of the keys of phrases of the given sizes, set for all that occur ``least`` times or more.
+
+    It has about one bit for each of the ``total`` words, up to the largest bitmap.
+    """
+    bits = min(MOST_BITS, max(BLOCK, (1 << total.bit_length()) // 2))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            slots, counts = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            blocks = slots // BLOCK
+            first = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
+            offsets = np.append(first, len(slots))
+            columns = [
+                pa.array(blocks[first].astype(np.int32)),
+                list_array(slots.astype(np.uint16).view(np.int16), offsets),
+                list_array(counts.astype(np.int32), offsets),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "slot", "count"])
+
+        for lang, size, words, at in phrases_in(batches, sizes, sent.value):
+            held.append((phrase_keys(words, size, lang)[at] & np.uint64(bits - 1)).astype(np.uint32))
+            if sum(map(len, held)) > 4 * HELD_COUNTS:
+                yield from flush()
+        if held:
+            yield from flush()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BLOCK)
+        for batch in batches:
+            block = batch["block"][0]
+            slots = batch["slot"].flatten().to_numpy().view(np.uint16)
+            counts += np.bincount(slots, batch["count"].flatten().to_numpy(), BLOCK)
+        if (counts >= least).any():
+            frequent = np.packbits(counts >= least, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([block.as_py()], pa.int32()), pa.array([frequent])], ["block", "bits"])
+
+    counted = texts.mapInArrow(run, "block int, slot array<short>, count array<int>")
+    bitmap = np.zeros(bits // 8, dtype=np.uint8)
+    for block, part in counted.groupBy("block").applyInArrow(add_up, "block int, bits binary").collect():
+        bitmap[block * BLOCK // 8 : (block + 1) * BLOCK // 8] = np.frombuffer(part, np.uint8)
+    return bitmap
+
+
+def count_phrases(texts: DataFrame, sizes: tuple[int, ...], sent: Broadcast) -> DataFrame:
+    """What each task counts of the phrases of two or more words that may be frequent by the broadcast :class:`Known`.
+
+    A row holds all stripes of one share: the word hashes of its phrases, one phrase after the other, and their counts.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters: dict[tuple[str, int], Counter] = {}
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for (lang, size), counter in counters.items():
+                _, rows, counts = counter.merge()
+                shares = share_of(rows, lang, sent.value.common)
+                order = np.lexsort((*rows.T[::-1], shares))
+                rows, counts, shares = rows[order], counts[order], shares[order]
+                first = np.flatnonzero(np.append(True, shares[1:] != shares[:-1]))
+                offsets = np.append(first, len(rows))
+                columns = [
+                    pa.array([lang] * len(first), type=pa.string()),
+                    pa.array(np.full(len(first), size, dtype=np.int32)),
+                    pa.array(shares[first]),
+                    list_array(rows.ravel().view(np.int64), offsets * size),
+                    list_array(counts.astype(np.int64), offsets),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "share", "words", "count"])
+            counters.clear()
+
+        for lang, size, words, at in phrases_in(batches, sizes, sent.value):
+            counter = counters.setdefault((lang, size), Counter())
+            counter.add(window_hashes(words, size)[at], words[at[:, None] + np.arange(size)])
+            if counter.held > HELD_COUNTS:
+                counter.merge()
+            if sum(c.held for c in counters.values()) > HELD_COUNTS:
+                yield from flush()
+        yield from flush()
+
+    return texts.mapInArrow(run, "lang string, size int, share int, words array<long>, count array<long>")
+
+
+def whole_stripes(partial: DataFrame, least: int) -> DataFrame:
+    """Add up the counts of all tasks, share by share: stripes with their entries that occur ``least`` times or more."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = Counter()
+        for batch in batches:
+            lang, size = batch["lang"][0].as_py(), batch["size"][0].as_py()
+            words = batch["words"].flatten().to_numpy().view(np.uint64)
+            counter.add(window_hashes(words, size)[::size], words.reshape(-1, size), batch["count"].flatten().to_numpy())
+            if counter.held > HELD_COUNTS:
+                counter.merge()
+        _, rows, counts = counter.merge()
+        frequent = counts >= least
+        if frequent.any():
+            yield stripes(lang, rows[frequent], counts[frequent], np.zeros(frequent.sum(), dtype=np.int32), None)
+
+    merged = partial.groupBy("lang", "size", "share").applyInArrow(add_up, STRIPE)
+    return merged.select("lang", "prefix", F.arrays_zip("count", "next").alias("entries")).checkpoint()
 
 
 def added_up(partial: DataFrame, least: int) -> DataFrame:
@@ -231,23 +344,23 @@ def phrase_counts(merged: DataFrame) -> DataFrame:
     return merged.select("lang", "prefix", F.inline("entries")).select("lang", F.concat("prefix", last).alias("phrase"), "count")
 
 
-def known_phrases(phrases: DataFrame, size: int, total: int) -> Broadcast:
-    """Tell all tasks which phrases of one size are frequent, in about 32 bits for each up to the largest bitmap.
+def known_words(words: DataFrame, total: int) -> Known:
+    """Which words are frequent, in about 32 bits for each up to the largest bitmap.
 
     ``total`` is the number of all words.
     """
-    bits = min(MOST_BITS, max(1 << 15, 1 << (32 * phrases.count()).bit_length()))
+    bits = min(MOST_BITS, max(1 << 15, 1 << (32 * words.count()).bit_length()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [
-                phrase_keys(np.frombuffer(phrase, ">u8").astype(np.uint64), size, lang)[0]
+                phrase_keys(np.frombuffer(phrase, ">u8").astype(np.uint64), 1, lang)[0]
                 for lang, phrase in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist(), strict=True)
             ]
             slots = np.array(keys, dtype=np.uint64) & np.uint64(bits - 1)
             yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64) + 1)], ["slot"])
 
-    slots = phrases.select("lang", "phrase").mapInArrow(run, "slot long")
+    slots = words.select("lang", "phrase").mapInArrow(run, "slot long")
     blocks = slots.groupBy(F.bitmap_bucket_number("slot").alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
     )
@@ -256,11 +369,10 @@ def known_phrases(phrases: DataFrame, size: int, total: int) -> Broadcast:
         start = (block - 1) * 4096
         bitmap[start : start + 4096] = np.frombuffer(part, np.uint8)[: len(bitmap) - start]
     common = [
-        phrase_keys(np.frombuffer(r.phrase, ">u8").astype(np.uint64), size, r.lang)[0]
-        for r in phrases.where(F.col("count") * COMMON_SHARE >= total).collect()
+        phrase_keys(np.frombuffer(r.phrase, ">u8").astype(np.uint64), 1, r.lang)[0]
+        for r in words.where(F.col("count") * COMMON_SHARE >= total).collect()
     ]
-    known = Known(size, bitmap, np.sort(np.array(common, dtype=np.uint64)))
-    return phrases.sparkSession.sparkContext.broadcast(known)
+    return Known({1: bitmap}, np.sort(np.array(common, dtype=np.uint64)))
 
 
 def scored(phrases: DataFrame, totals: DataFrame) -> DataFrame:
@@ -313,12 +425,16 @@ def mine_phrases(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    single = added_up(count_stripes(texts, (1,)), least)
+    single = added_up(count_words(texts), least)
     words = phrase_counts(single)
     total = single.agg(F.sum("total")).first()[0] or 0
-    pairs = added_up(count_stripes(texts, (2,), known_phrases(words, 1, total)), least)
-    longer = added_up(count_stripes(texts, tuple(range(3, LONGEST + 1)), known_phrases(phrase_counts(pairs), 2, total)), least)
-    phrases = words.unionByName(phrase_counts(pairs)).unionByName(phrase_counts(longer))
+    known = known_words(words, total)
+    send = docs.sparkSession.sparkContext.broadcast
+    for sizes in ((2,), tuple(range(3, LONGEST + 1))):
+        frequent = may_be_frequent(texts, sizes, send(known), least, total)
+        known = known._replace(frequent=known.frequent | dict.fromkeys(sizes, frequent))
+    several = whole_stripes(count_phrases(texts, tuple(range(2, LONGEST + 1)), send(known)), least)
+    phrases = words.unionByName(phrase_counts(several))
 
     totals = single.groupBy("lang").agg(F.sum("total").alias("n"))
     by_score = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))

@@ -71,5 +71,17 @@ def test_small_pieces_and_early_merges_change_nothing(spark, monkeypatch):
     assert cut == +whole
 
 
+def test_counts_of_rare_phrases_stay_in_their_task(spark, monkeypatch):
+    rng = random.Random(5)
+    frequent_words = [f"w{i}" for i in range(300)]
+    docs = [("en", " ".join(rng.choices(frequent_words, k=200)) + ". So it goes") for _ in range(400)]
+    frame = spark.createDataFrame(docs, "lang string, text string").repartition(4)
+    sent, add_up = [], phrases.whole_stripes
+    monkeypatch.setattr(phrases, "whole_stripes", lambda partial, least: sent.append(partial) or add_up(partial, least))
+    assert [r.phrase for r in phrases.mine_phrases(frame, 100, 10).collect()] == ["so it goes"]
+    # Three phrases from each of four tasks, and a few of the 80,000 rare pairs that share a slot with one of them.
+    assert 12 <= sum(len(r["count"]) for r in sent[0].collect()) < 60
+
+
 def test_no_texts_give_no_phrases(no_docs):
     assert phrases.mine_phrases(no_docs).count() == 0
