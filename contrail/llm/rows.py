@@ -107,3 +107,35 @@ SENT_ROWS = 1_000_000
 def sent_if_small(ids: DataFrame) -> DataFrame:
     """A narrow, already computed table, marked for a broadcast join only if counting it shows that it is small."""
     return F.broadcast(ids) if ids.count() <= SENT_ROWS else ids
+
+
+def without_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose doc_id is not in ``ids``, an already computed table; few texts are shuffled, however many ids there are.
+
+    Many ids first mark bits by their hash, sixteen bits for each id.  Rows without a mark are surely
+    not in ``ids``, and only the others are joined with it.
+    """
+    count = ids.count()
+    if count <= SENT_ROWS:
+        return texts.join(F.broadcast(ids), "doc_id", "left_anti")
+    marked = with_marks(texts, ids, count)
+    unmarked, rest = (marked.where(F.col("marked") == m).select(texts.columns) for m in (False, True))
+    return unmarked.unionByName(rest.join(ids, "doc_id", "left_anti"))
+
+
+def mostly_with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose doc_id is in ``ids``, an already computed table, and a few others if it is large.  No text is shuffled."""
+    count = ids.count()
+    if count <= SENT_ROWS:
+        return texts.join(F.broadcast(ids), "doc_id", "left_semi")
+    return with_marks(texts, ids, count).where("marked").select(texts.columns)
+
+
+def with_marks(texts: DataFrame, ids: DataFrame, count: int) -> DataFrame:
+    """``texts`` with a column ``marked``, which is true for every doc_id in ``ids`` and for about one in sixteen of the others."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(16 * max(1, count)))
+    bucket, place = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bitmaps = ids.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) > 0, F.lit(False))
+    return texts.join(F.broadcast(bitmaps), bucket == F.col("bucket"), "left").withColumn("marked", marked)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
 import pytest
@@ -14,6 +15,7 @@ from contrail.llm import (
     packing,
     personal_data,
     repeated_passages,
+    rows,
     secret_scan,
     similar_hashes,
     term_match,
@@ -21,6 +23,7 @@ from contrail.llm import (
     web_archive,
 )
 from contrail.llm.token_ids import BatchTokenizer
+from contrail.session import ensure_checkpoint_dir
 
 
 def tokenizer() -> str:
@@ -157,3 +160,33 @@ def test_passages_of_long_common_lines_are_all_found(spark):
         shared.update(ids)
     rows = repeated_passages.find_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id for r in rows if r.doc_id ^ 1 == r.other_id} == shared
+
+
+def test_texts_of_possible_partners_are_shuffled_once(spark):
+    passage = prose(60, 70)
+    docs = spark.createDataFrame([(i, f"{prose(300 + i, 80)} {passage} {prose(400 + i, 40)}") for i in range(6)], "doc_id long, text string")
+    ensure_checkpoint_dir(spark)
+    pairs = repeated_passages.candidates(docs, 46).checkpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repeated_passages.verified(pairs, docs, 46, 0.8)
+        assert {i for r in found.collect() for i in (r.doc_id, r.other_id)} == set(range(6))
+        plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"ReusedExchange \[doc_id#\d+L?, text#\d+\], Exchange hashpartitioning", plan)
+
+
+@pytest.mark.parametrize("sent_rows", [1000, -1])
+def test_texts_are_chosen_by_few_and_by_very_many_ids(spark, monkeypatch, sent_rows):
+    monkeypatch.setattr(rows, "SENT_ROWS", sent_rows)
+    texts = spark.createDataFrame([(i * 7919 - 10**6, f"text {i}") for i in range(2000)] + [(5, "a"), (5, "b")], "doc_id long, text string")
+    ids = texts.where("doc_id % 10 = 0 or doc_id = 5").select("doc_id").distinct().checkpoint()
+    wanted, others = texts.where("doc_id % 10 = 0 or doc_id = 5"), texts.where("doc_id % 10 <> 0 and doc_id <> 5")
+    assert sorted(rows.without_ids(texts, ids).collect()) == sorted(others.collect())
+    chosen = rows.mostly_with_ids(texts, ids)
+    assert wanted.exceptAll(chosen).isEmpty() and chosen.count() < 1.5 * wanted.count() + 100
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(doc_id", plan)
+    assert rows.without_ids(texts, ids.limit(0)).count() == texts.count()

@@ -210,6 +210,13 @@ def test_unchanged_passages_meet_wherever_their_centre_lies():
         assert a & b
 
 
+def test_ranges_have_one_number_each():
+    ends = [1, 2, 46, 1000, 2**26 + 1, 2**30]
+    ranges = [(first, end) for end in ends for first in {0, end // 2, end - 1}]
+    numbers = repeated_passages.range_numbers(*np.array(ranges, dtype=np.int64).T)
+    assert [repeated_passages.numbered_range(n) for n in numbers.tolist()] == ranges
+
+
 def test_monotonous_texts_have_few_windows():
     text = repeated_passages.shingles("on and on " * 2000)
     assert len(repeated_passages.keyed_windows(text, 46)) < 200
